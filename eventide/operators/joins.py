@@ -28,24 +28,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def interval_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    left_key: str,
+    right_key: str,
     left_ts: str,
     right_ts: str,
     lower_ms: int,
     upper_ms: int,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` keeping pairs with
+    """Inner equi-join keeping pairs with
     ``left_ts + lower_ms <= right_ts <= left_ts + upper_ms`` (both ends count).
 
-    The time bounds are plain predicates on the join, so Spark evicts state in
-    the streaming form once both sides carry watermarks.
+    Column names of the two sides must not clash. The time bounds are plain
+    predicates on the join, so in the streaming form Spark evicts state once
+    both sides carry watermarks.
     """
-    lo = F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS") if lower_ms else None
-    hi = F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS") if upper_ms else None
-    l_ts, r_ts = left[left_ts], right[right_ts]
-    cond = left[key] == right[key]
-    cond = cond & (r_ts >= (l_ts + lo if lo is not None else l_ts))
-    cond = cond & (r_ts <= (l_ts + hi if hi is not None else l_ts))
+    lo = F.col(left_ts) + F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS")
+    hi = F.col(left_ts) + F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS")
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col(right_ts) >= lo) & (F.col(right_ts) <= hi)
     return left.join(right, cond, "inner")
 
 

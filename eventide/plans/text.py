@@ -182,3 +182,12 @@ c AS (SELECT CAST(timezone('UTC', m."timestamp") AS DATE) AS day, token AS word,
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, word COLLATE C) AS rank FROM c)
 SELECT day, CAST(rank AS INTEGER) AS rank, word, count FROM r WHERE rank <= 10
 """
+
+
+def words_in_file(spark: SparkSession, path: str, lower: bool = False) -> DataFrame:
+    """Count the words of a text file (one line per row), keeping case by default."""
+    from eventide.sources.files import read_text_lines
+
+    lines = read_text_lines(spark, path)
+    toks = lines.select(F.explode(word_tokens("line", lower=lower)).alias("token"))
+    return word_count(toks)

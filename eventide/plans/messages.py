@@ -122,10 +122,10 @@ def daily_backup_parts(decoded: DataFrame, max_messages: int = 10_000) -> DataFr
 
 
 def backup_json(backups: DataFrame) -> DataFrame:
-    """Backups as JSON text with ``inputMessages``, ``backupTimestamp`` and ``uuid``.
+    """Backups (or backup parts) as JSON text with ``inputMessages``, ``backupTimestamp`` and ``uuid``.
 
     Local times are written as ``[y,M,d,H,m(,s(,nanos))]`` arrays and null
-    fields are kept.
+    fields are kept. Parts, which carry no creation time or id, get them here.
     """
     as_array = F.transform(
         "messages",
@@ -134,12 +134,15 @@ def backup_json(backups: DataFrame) -> DataFrame:
             msg.local_time_array(m["sent_at"]).alias("sentAt"), m["message"].alias("message"),
         ),
     )
+    created = F.col("backup_timestamp") if "backup_timestamp" in backups.columns else F.localtimestamp()
+    ident = F.col("uuid") if "uuid" in backups.columns else F.expr("uuid()")
     doc = F.struct(
         as_array.alias("inputMessages"),
-        msg.local_time_array("backup_timestamp").alias("backupTimestamp"),
-        F.col("uuid"),
+        msg.local_time_array(created).alias("backupTimestamp"),
+        ident.alias("uuid"),
     )
-    return backups.select("window_start", F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
+    keys = [c for c in ("window_start", "part_no") if c in backups.columns]
+    return backups.select(*keys, F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def json_envelope(log: DataFrame, topic: str = JSON_TOPIC) -> DataFrame:

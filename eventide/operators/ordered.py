@@ -127,13 +127,20 @@ def running_sum(
     bucket: Column,
     value: Column | str,
     out: str,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out``: sum of ``value`` over the key's rows up to and including this one.
 
-    Null values add nothing. The first rows of a key with only nulls so far get 0.
+    Null values add nothing. The first rows of a key with only nulls so far
+    get 0. With ``distinct_on``, rows repeating those columns within a key
+    and bucket are dropped first, inside the scan's own partitioning, so
+    removing copies costs no extra shuffle (copies must share key and bucket).
     """
     value = F.col(value) if isinstance(value, str) else value
-    base = _with_keys(df, keys, bucket).withColumn("_ord_v", F.coalesce(value, F.lit(0)))
+    base = _with_keys(df, keys, bucket)
+    if distinct_on:
+        base = base.repartition(_GK, _BK).dropDuplicates([_GK, _BK, *distinct_on])
+    base = base.withColumn("_ord_v", F.coalesce(value, F.lit(0)))
     w = _local(order).rowsBetween(Window.unboundedPreceding, 0)
     local = base.withColumn("_ord_run", F.sum("_ord_v").over(w))
     summary = base.groupBy(_GK, _BK).agg(F.sum("_ord_v").alias("_ord_tot"))

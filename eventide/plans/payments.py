@@ -89,11 +89,14 @@ def account_totals(txns: DataFrame) -> DataFrame:
 
 
 def running_balance(txns: DataFrame) -> DataFrame:
-    """Running sum of each account's amounts in arrival order; null and NaN add 0."""
-    d = distinct_transactions(txns)
+    """Running sum of each account's amounts in arrival order; null and NaN add 0.
+
+    Copies of a transaction share account and arrival time, so they are
+    dropped within the scan's partitioning rather than by a separate shuffle.
+    """
     run = ordered.running_sum(
-        d, ["account_id"], list(ARRIVAL), ordered.time_bucket("arrival_ts", 3600),
-        F.coalesce(valid_amount(), F.lit(0.0)), "running_total",
+        txns, ["account_id"], list(ARRIVAL), ordered.time_bucket("arrival_ts", 3600),
+        F.coalesce(valid_amount(), F.lit(0.0)), "running_total", distinct_on=["txn_id"],
     )
     return run.select("txn_id", "account_id", "running_total")
 

@@ -36,14 +36,14 @@ def window_start(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_c(ts)) / F.lit(width)).cast("long") * F.lit(width))
 
 
-def local_as_utc(ntz: Column | str, truncate_to_second: bool = False) -> Column:
-    """Read a zoneless local time as a UTC instant.
+def local_as_utc(ntz: Column | str, truncate_to_second: bool = False, zone: str = "UTC") -> Column:
+    """Read a zoneless local time as an instant in ``zone`` (UTC by default).
 
     With ``truncate_to_second`` the fraction of a second is dropped.
     """
     c = _c(ntz)
     secs = F.second(c) if truncate_to_second else F.date_part(F.lit("SECOND"), c)
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit("UTC"))
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit(zone))
 
 
 def millis_between(later: Column | str, earlier: Column | str) -> Column:

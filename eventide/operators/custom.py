@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DataType, StructType
@@ -187,6 +187,12 @@ def window_aggregate(
     return partials.groupBy(*keys).applyInPandas(merge, f"{key_ddl}, {result_schema}")
 
 
+# Column holding each record's clock value for keyed handlers.
+CLOCK = "_clock"
+# Hash bucket of the key that groups keys for one Python call.
+_BUCKET = "_key_bucket"
+
+
 @dataclass
 class KeyedContext:
     """What a keyed handler sees besides the record: its key and timers."""
@@ -208,14 +214,16 @@ class KeyedHandler:
     Subclasses override ``process`` (one record, as a dict, with the key's
     state dict) and optionally ``on_timer``. Both return output tuples.
     ``clock(record)`` gives the record's time as an integer in the handler's
-    own unit; timers due at or before a record's time fire before it.
+    own unit; timers due at or before a record's time fire before it. By
+    default it reads ``_clock``, the column that ``keyed_process`` computes
+    from its ``clock`` expression in the JVM.
     """
 
     def initial_state(self) -> dict[str, Any]:
         return {}
 
     def clock(self, record: dict[str, Any]) -> int:
-        raise NotImplementedError
+        return int(record[CLOCK])
 
     def process(self, record: dict[str, Any], state: dict[str, Any], ctx: KeyedContext) -> Iterable[tuple]:
         raise NotImplementedError
@@ -224,15 +232,23 @@ class KeyedHandler:
         return ()
 
 
-def _run_handler(handler: KeyedHandler, key: tuple, records: Iterable[dict[str, Any]], state: dict[str, Any],
+def _records(batch: pd.DataFrame) -> list[dict[str, Any]]:
+    """Rows of a batch as dicts, built from whole columns (faster than per-row access)."""
+    names = list(batch.columns)
+    columns = [batch[c].tolist() for c in names]
+    return [dict(zip(names, row)) for row in zip(*columns)]
+
+
+def _run_handler(handler: KeyedHandler, records: Iterable[dict[str, Any]], state: dict[str, Any],
                  ctx: KeyedContext) -> list[tuple]:
     out: list[tuple] = []
     for record in records:
-        now = handler.clock(record)
-        due = sorted(t for t in ctx.timers if t <= now)
-        for t in due:
-            ctx.delete_timer(t)
-            out.extend(handler.on_timer(t, state, ctx))
+        if ctx.timers:
+            now = handler.clock(record)
+            due = sorted(t for t in ctx.timers if t <= now)
+            for t in due:
+                ctx.delete_timer(t)
+                out.extend(handler.on_timer(t, state, ctx))
         out.extend(handler.process(record, state, ctx))
     return out
 
@@ -243,36 +259,48 @@ def keyed_process(
     order: Sequence[str],
     handler: KeyedHandler,
     output_schema: str,
+    clock: Column | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Run ``handler`` over each key's records of a table, in ``order``.
 
-    Rows are hash-partitioned by key and sorted by ``(key, order)`` inside
-    each partition; groups then reach Python as a stream of Arrow batches,
-    so memory stays bounded however large a key is. The handler checks that
-    batches arrive in order and fails otherwise. A key's records are
-    processed by one task, in sequence: that is what ordered per-key state
-    means, so spread hot keys with a finer key where the logic allows.
+    Keys are hashed into ``buckets`` groups (default: the shuffle partition
+    count); rows are partitioned by bucket and sorted by ``(bucket, key,
+    order)``, so each group reaches Python as a stream of Arrow batches in
+    which one key's records follow each other in order. The handler's state
+    starts fresh at every new key. Memory stays bounded however large a key
+    is, and the per-group call overhead is paid per bucket, not per key. A
+    key's records are processed by one task, in sequence: that is what
+    ordered per-key state means. Batches that arrive out of order fail the
+    job. ``clock``, if given, is evaluated natively into the ``_clock``
+    column that ``KeyedHandler.clock`` reads by default.
     """
     key, order = list(key), list(order)
     names = _field_names(output_schema)
-
-    def run(k: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = handler.initial_state()
-        ctx = KeyedContext(key=k)
-        last = None
+    if clock is not None:
+        df = df.withColumn(CLOCK, clock)
+    n = int(buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(n))
+    rows = df.withColumn(_BUCKET, bucket)
+
+    def run(_: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, ctx, last = None, None, None, None
         for batch in batches:
-            records = batch.to_dict("records")
-            first = tuple(records[0][c] for c in order) if records else None
-            if last is not None and first is not None and first < last:
-                raise RuntimeError(f"records of key {k} arrived out of order")
-            if records:
-                last = tuple(records[-1][c] for c in order)
-            rows = _run_handler(handler, k, records, state, ctx)
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
-
-    sorted_rows = df.repartition(*[F.col(c) for c in key]).sortWithinPartitions(*key, *order)
-    return sorted_rows.groupBy(*key).applyInPandas(run, output_schema)
+            out: list[tuple] = []
+            for record in _records(batch.drop(columns=[_BUCKET])):
+                k = tuple(record[c] for c in key)
+                pos = tuple(record[c] for c in order)
+                if k != current:
+                    current, state, ctx, last = k, handler.initial_state(), KeyedContext(key=k), None
+                elif pos < last:
+                    raise RuntimeError(f"records of key {k} arrived out of order")
+                last = pos
+                out.extend(_run_handler(handler, (record,), state, ctx))
+            if out:
+                yield pd.DataFrame.from_records(out, columns=names)
+
+    ordered_rows = rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *key, *order)
+    return ordered_rows.groupBy(_BUCKET).applyInPandas(run, output_schema)
 
 
 def keyed_process_stream(
@@ -281,6 +309,7 @@ def keyed_process_stream(
     order: Sequence[str],
     handler: KeyedHandler,
     output_schema: str,
+    clock: Column | None = None,
 ) -> DataFrame:
     """The streaming form of ``keyed_process``.
 
@@ -291,6 +320,8 @@ def keyed_process_stream(
     """
     key, order = list(key), list(order)
     names = _field_names(output_schema)
+    if clock is not None:
+        df = df.withColumn(CLOCK, clock)
 
     def run(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -300,7 +331,7 @@ def keyed_process_stream(
             st, timers = handler.initial_state(), []
         ctx = KeyedContext(key=k, timers=timers)
         rows_in = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        out = _run_handler(handler, k, rows_in.to_dict("records"), st, ctx)
+        out = _run_handler(handler, _records(rows_in), st, ctx)
         state.update((json.dumps({"state": st, "timers": ctx.timers}, default=str),))
         if out:
             yield pd.DataFrame.from_records(out, columns=names)

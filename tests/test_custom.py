@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from eventide.operators.custom import Aggregate, filter_rows, flat_map, key_by, keyed_process, map_column, reduce_values, window_aggregate
 from eventide.plans import custom as C
 from eventide.plans import payments as P
@@ -49,6 +51,7 @@ def test_keyed_process_matches_declarative_timeout_rule(spark):
     rows = [(i, 1, 0, t0 + dt.timedelta(seconds=s), a) for i, (s, a) in enumerate(seq)]
     df = spark.createDataFrame(rows, "txn_id long, account_id long, event_time_ms long, arrival_ts timestamp, amount double")
     got = sorted(r.txn_id for r in keyed_process(df, ["account_id"], ["arrival_ts", "txn_id"], C.SmallThenLargeDetector(),
-                                                 "id long, txn_id long, arrival_ts timestamp").collect())
+                                                 "id long, txn_id long, arrival_ts timestamp",
+                                                 clock=F.unix_micros("arrival_ts")).collect())
     expect = sorted(r.txn_id for r in P.small_then_large_alerts(df, timeout_ms=60_000).collect())
     assert got == expect == [2, 7]

@@ -26,6 +26,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bucket widths, in seconds, of keyed scans over a time order: most keys
+# use coarse buckets, which keep the bucket summary small; keys holding at
+# least HOT_KEY_SHARE of the rows use fine buckets, which keep a bucket small
+# even for a key holding a large share of a month of data.
+COARSE_BUCKET_SECONDS = 3600
+FINE_BUCKET_SECONDS = 60
+HOT_KEY_SHARE = 0.01
+
 _GK = "_ord_key"
 _BK = "_ord_bucket"
 _SB = "_ord_super"
@@ -40,6 +48,45 @@ def time_bucket(ts: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("long")
 
 
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Values of ``key`` holding at least ``share`` of the rows of ``df``.
+
+    Counts per key are combined map-side; only keys over the threshold reach
+    the driver, and there can be at most ``1 / share`` of them.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
+    return [r[0] for r in hot.limit(int(1 / share) + 1).collect() if r[0] is not None]
+
+
+def load_time_bucket(
+    df: DataFrame,
+    key: str,
+    ts: Column | str,
+    coarse_seconds: int = COARSE_BUCKET_SECONDS,
+    fine_seconds: int = FINE_BUCKET_SECONDS,
+    share: float = HOT_KEY_SHARE,
+    hot: list | None = None,
+) -> Column:
+    """Time bucket whose width depends on the key's load.
+
+    Hot keys get ``fine_seconds`` buckets, all other keys ``coarse_seconds``.
+    The width is fixed per key, so buckets stay ordered within a key. ``hot``
+    defaults to ``hot_keys(df, key, share)``; pass it when a cheaper input
+    (such as the raw table) holds the same keys. The list is small by
+    construction and travels in the plan as a literal set.
+    """
+    hot = hot_keys(df, key, share) if hot is None else hot
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    width = F.lit(int(coarse_seconds) * 1_000_000)
+    if hot:
+        width = F.when(F.col(key).isin(hot), F.lit(int(fine_seconds) * 1_000_000)).otherwise(width)
+    return F.floor(F.unix_micros(ts) / width).cast("long")
+
+
 def value_bucket(value: Column | str, width: int) -> Column:
     """Bucket id of a number: whole ``width``-wide spans."""
     value = F.col(value) if isinstance(value, str) else value

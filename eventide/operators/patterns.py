@@ -40,7 +40,6 @@ def small_then_large(
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
     timeout_ms: int | None = None,
-    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Transactions that are large while the key's directly preceding one was small.
 
@@ -48,7 +47,7 @@ def small_then_large(
     expires once ``timeout_ms`` have passed on ``clock`` (a gap of exactly the
     timeout has expired). Returns the input rows that raise an alert.
     """
-    bucket = ordered.time_bucket(clock, bucket_seconds)
+    bucket = ordered.load_time_bucket(txns, key, clock)
     with_prev = ordered.previous_values(txns, [key], list(order), bucket, [amount, clock])
     hit = is_large(F.col(amount), large) & is_small(F.col(f"prev_{amount}"), small)
     if timeout_ms is not None:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
+from eventide.session import materialize
 
 WATERMARK = "watermark"
 
@@ -70,7 +71,7 @@ def sessions(
     keys: Sequence[str],
     ts: str,
     gap_ms: int,
-    bucket_seconds: int = 3600,
+    hot: list | None = None,
 ) -> DataFrame:
     """Gap sessions per key: a row joins the current session when it is at most
     ``gap_ms`` after the previous row (exactly the gap joins).
@@ -78,14 +79,19 @@ def sessions(
     Output: keys, session_start, session_last (last event time), events.
     A session is found by flagging rows that open one (via the previous row)
     and carrying the opening time forward, both as bucketed scans; a hot key
-    is spread over its time buckets rather than sorted in one task.
+    gets fine time buckets and is spread over them rather than sorted in one
+    task. ``hot`` lists the hot key values when known (see
+    ``ordered.hot_keys``).
     """
-    bucket = ordered.time_bucket(ts, bucket_seconds)
+    if len(keys) == 1:
+        bucket = ordered.load_time_bucket(df, keys[0], ts, hot=hot)
+    else:
+        bucket = ordered.time_bucket(ts, ordered.COARSE_BUCKET_SECONDS)
     prev = ordered.previous_values(df, keys, [ts], bucket, [ts], prefix="_prev_")
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}"))
     opens = F.col(f"_prev_{ts}").isNull() | (gap > F.lit(int(gap_ms) * 1000))
-    flagged = prev.withColumn("_open", F.when(opens, F.unix_micros(F.col(ts))))
-    started = ordered.running_max(flagged, keys, [ts], ordered.time_bucket(ts, bucket_seconds), "_open", "_start_us")
+    flagged = materialize(prev.withColumn("_open", F.when(opens, F.unix_micros(F.col(ts)))))
+    started = ordered.running_max(flagged, keys, [ts], bucket, "_open", "_start_us")
     return started.groupBy(*keys, "_start_us").agg(
         F.max(ts).alias("session_last"), F.count(F.lit(1)).alias("events")
     ).select(*keys, F.timestamp_micros("_start_us").alias("session_start"), "session_last", "events")

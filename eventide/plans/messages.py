@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import local_as_utc, utc_date, window_start
 from eventide.operators import ordered
 from eventide.operators.windows import closed_before, tumbling_end, with_watermark_before
+from eventide.session import materialize
 from eventide.sources import messages as msg
 from eventide.sources.tables import read_table
 from eventide.sources.topics import (
@@ -76,13 +77,14 @@ def backup_candidates(decoded: DataFrame, delay_ms: int = BACKUP_DELAY_MS) -> Da
     Event time is ``sent_at`` read as UTC and truncated to the second. The
     watermark before a record is the largest event time among earlier kept
     records minus ``delay_ms``; a record whose day window had closed by then
-    is dropped as late.
+    is dropped as late. The decoded records and the result are checkpointed
+    (when a checkpoint folder is set), since both feed two-branch scans.
     """
     kept = msg.decoded_only(decoded).where(F.col("sent_at").isNotNull())
-    ev = kept.withColumn("_event_ts", local_as_utc("sent_at", truncate_to_second=True))
+    ev = materialize(kept.withColumn("_event_ts", local_as_utc("sent_at", truncate_to_second=True)))
     wm = with_watermark_before(ev, "_event_ts", arrival_order(), delay_ms=delay_ms)
     on_time = wm.where(~closed_before(tumbling_end("_event_ts", DAY_SECONDS)))
-    return on_time.withColumn("window_start", window_start("_event_ts", DAY_SECONDS))
+    return materialize(on_time.withColumn("window_start", window_start("_event_ts", DAY_SECONDS)))
 
 
 def _ordered_messages() -> F.Column:
@@ -108,12 +110,12 @@ def daily_backups(decoded: DataFrame) -> DataFrame:
 def daily_backup_parts(decoded: DataFrame, max_messages: int = 10_000) -> DataFrame:
     """Daily backups cut into numbered parts of at most ``max_messages`` messages.
 
-    Messages are numbered within their day in arrival order with a bucketed
-    scan, so no task ever holds more than one part.
+    Messages are numbered within their day in arrival order with a scan
+    bucketed by arrival minute, so no task holds a whole day.
     """
     c = backup_candidates(decoded)
     numbered = ordered.row_numbers(
-        c, ["window_start"], arrival_order(), ordered.time_bucket("timestamp", 3600), "_n"
+        c, ["window_start"], arrival_order(), ordered.time_bucket("timestamp", ordered.FINE_BUCKET_SECONDS), "_n"
     )
     parts = numbered.withColumn("part_no", (F.floor((F.col("_n") - 1) / max_messages) + 1).cast("int"))
     return parts.groupBy("window_start", "part_no").agg(

@@ -4,7 +4,8 @@ Transactions arrive at least once: a redelivered row is an exact copy, so
 jobs that count transactions first drop copies by ``txn_id``. Arrival order
 is ``arrival_ts`` then ``txn_id``; a copy is a separate arrival right after
 its twin. One account can hold a large share of all rows, so per-account
-scans are bucketed by arrival hour (see ``eventide.operators.ordered``).
+scans are bucketed by arrival time, finer for hot accounts (see
+``eventide.operators.ordered``).
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ def count_window_average(txns: DataFrame, size: int = 2) -> DataFrame:
     run emits nothing. The division truncates toward zero.
     """
     vals = txns.where(F.col("amount").isNotNull() & ~F.isnan("amount")).withColumn("_cents", cents())
-    numbered = ordered.row_numbers(vals, ["account_id"], list(ARRIVAL), ordered.time_bucket("arrival_ts", 3600), "_n")
+    bucket = ordered.load_time_bucket(vals, "account_id", "arrival_ts")
+    numbered = ordered.row_numbers(vals, ["account_id"], list(ARRIVAL), bucket, "_n")
     runs = numbered.withColumn("pair_no", F.floor((F.col("_n") - 1) / size).cast("long") + 1)
     agg = runs.groupBy("account_id", "pair_no").agg(F.count(F.lit(1)).alias("_k"), F.sum("_cents").alias("_s"))
     return agg.where(F.col("_k") == size).select(
@@ -95,7 +97,7 @@ def running_balance(txns: DataFrame) -> DataFrame:
     dropped within the scan's partitioning rather than by a separate shuffle.
     """
     run = ordered.running_sum(
-        txns, ["account_id"], list(ARRIVAL), ordered.time_bucket("arrival_ts", 3600),
+        txns, ["account_id"], list(ARRIVAL), ordered.load_time_bucket(txns, "account_id", "arrival_ts"),
         F.coalesce(valid_amount(), F.lit(0.0)), "running_total", distinct_on=["txn_id"],
     )
     return run.select("txn_id", "account_id", "running_total")

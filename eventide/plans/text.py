@@ -44,17 +44,18 @@ def word_count_sql(spark: SparkSession, toks: DataFrame, view: str = TOKENS_VIEW
     return spark.sql(f"SELECT token AS word, count(*) AS count FROM {view} GROUP BY token")
 
 
-def running_counts(toks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def running_counts(toks: DataFrame, bucket: F.Column | None = None) -> DataFrame:
     """For every token occurrence, its word's count so far in arrival order.
 
     Arrival order is broker time, partition, offset, then token position. A
-    frequent word is spread over arrival-time buckets instead of one task.
+    frequent word is spread over arrival-time buckets instead of one task;
+    ``bucket`` overrides the load-based bucket column.
     """
     order = arrival_order() + [F.col("pos")]
-    counted = ordered.row_numbers(
-        toks.withColumnRenamed("token", "word"), ["word"], order,
-        ordered.time_bucket("timestamp", bucket_seconds), "running_count",
-    )
+    words = toks.withColumnRenamed("token", "word")
+    if bucket is None:
+        bucket = ordered.load_time_bucket(words, "word", "timestamp")
+    counted = ordered.row_numbers(words, ["word"], order, bucket, "running_count")
     return counted.select("partition", "offset", "pos", "word", "running_count")
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_date, window_start
+from eventide.operators import ordered
 from eventide.operators.joins import interval_join
 from eventide.operators.windows import closed_before, sessions, tumbling_end, with_watermark_before
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 VIEW_ARRIVAL = ("arrival_ts", "view_id")
@@ -54,7 +56,8 @@ def view_sessions(views: DataFrame, gap_ms: int = 1000) -> DataFrame:
     late = F.coalesce(
         F.unix_micros("rowtime") + F.lit((gap_ms - 1) * 1000) <= F.unix_micros("watermark"), F.lit(False)
     )
-    s = sessions(timed.where(~late), ["nation"], "rowtime", gap_ms)
+    hot = ordered.hot_keys(views, "nation")
+    s = sessions(materialize(timed.where(~late)), ["nation"], "rowtime", gap_ms, hot=hot)
     return s.select(
         "nation", "session_start",
         (F.col("session_last") + F.expr(f"INTERVAL {int(gap_ms) - 1} MILLISECONDS")).alias("session_rowtime"),

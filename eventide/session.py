@@ -79,3 +79,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     spark.conf.set("spark.eventide.shipped", "1")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where an expensive intermediate result (a decode, a watermark scan)
+    feeds several later branches, which would otherwise each recompute it.
+    Cutting the lineage also means a lost executor recomputes from the
+    checkpoint, not from the raw input. Without ``spark.checkpoint.dir`` the
+    frame is returned as is and later branches recompute it.
+    """
+    spark = df.sparkSession
+    if not spark.conf.get(CHECKPOINT_CONF, None):
+        return df
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)

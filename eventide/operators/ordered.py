@@ -33,6 +33,10 @@ from pyspark.sql import functions as F
 COARSE_BUCKET_SECONDS = 3600
 FINE_BUCKET_SECONDS = 60
 HOT_KEY_SHARE = 0.01
+# Scans over the whole table (no key), such as a watermark or a global
+# numbering, size their time buckets from the data: about this many rows per
+# bucket on average, and never narrower than one second.
+ROWS_PER_BUCKET = 200_000
 
 _GK = "_ord_key"
 _BK = "_ord_bucket"
@@ -87,6 +91,25 @@ def load_time_bucket(
     return F.floor(F.unix_micros(ts) / width).cast("long")
 
 
+def sized_time_bucket(df: DataFrame, ts: Column | str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """Time bucket sized so buckets hold about ``rows_per_bucket`` rows on average.
+
+    One aggregate pass (row count and time range) picks the width, at least
+    one second. Small inputs get a few wide buckets, so the bucket summary
+    stays tiny; large inputs get narrow ones, so no task holds much more
+    than the target even when arrivals come in bursts of a few times the mean.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    stats = df.select(F.unix_micros(ts).alias("_us")).agg(
+        F.count("_us").alias("n"), F.min("_us").alias("lo"), F.max("_us").alias("hi")
+    ).first()
+    width = 1_000_000
+    if stats.n:
+        span = max(int(stats.hi) - int(stats.lo), 1)
+        width = max(width, -(-span * int(rows_per_bucket) // int(stats.n)))
+    return F.floor(F.unix_micros(ts) / F.lit(width)).cast("long")
+
+
 def value_bucket(value: Column | str, width: int) -> Column:
     """Bucket id of a number: whole ``width``-wide spans."""
     value = F.col(value) if isinstance(value, str) else value

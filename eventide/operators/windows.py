@@ -34,17 +34,16 @@ def with_watermark_before(
     event_ts: Column | str,
     order: Sequence[Column | str],
     delay_ms: int = 0,
-    bucket_seconds: int = 60,
     out: str = WATERMARK,
 ) -> DataFrame:
     """Add ``out``: the watermark just before each row, as a timestamp.
 
     It is the largest ``event_ts`` among rows earlier in ``order`` minus
     ``delay_ms``; null for the first row. ``order[0]`` must be a timestamp
-    (the arrival time); buckets are ``bucket_seconds`` of it.
+    (the arrival time); buckets are spans of it sized to the input.
     """
     order_cols = [_c(c) for c in order]
-    bucket = ordered.time_bucket(order_cols[0], bucket_seconds)
+    bucket = ordered.sized_time_bucket(df, order_cols[0])
     scanned = ordered.max_before(df, [], order_cols, bucket, F.unix_micros(_c(event_ts)), "_wm_us")
     return scanned.withColumn(
         out, F.timestamp_micros(F.col("_wm_us") - F.lit(int(delay_ms) * 1000))

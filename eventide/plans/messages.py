@@ -195,14 +195,14 @@ def json_kind_counts(log: DataFrame, topic: str = JSON_TOPIC) -> DataFrame:
     return rows.groupBy("day", "kind").agg(F.count(F.lit(1)).alias("events"), F.sum("n").alias("n_sum"))
 
 
-def numbered_records(log: DataFrame, topic: str = "text-lines", bucket_seconds: int = 60) -> DataFrame:
+def numbered_records(log: DataFrame, topic: str = "text-lines") -> DataFrame:
     """Every record of ``topic`` numbered 1..N in arrival order, with a result line.
 
     The line is ``<processing time>: (<value>,<n>)``; a null value prints as
     ``null``.
     """
     recs = records_of(log, topic).select("partition", "offset", "timestamp", text_of("value").alias("text"))
-    numbered = ordered.row_numbers(recs, [], arrival_order(), ordered.time_bucket("timestamp", bucket_seconds), "n")
+    numbered = ordered.row_numbers(recs, [], arrival_order(), ordered.sized_time_bucket(recs, "timestamp"), "n")
     now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS")
     line = F.format_string("%s: (%s,%d)", now, F.coalesce(F.col("text"), F.lit("null")), F.col("n"))
     return numbered.select("partition", "offset", "n", line.alias("line"))

@@ -10,7 +10,7 @@ scans are bucketed by arrival time, finer for hot accounts (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import from_epoch_millis, utc_date, window_start
@@ -103,9 +103,13 @@ def running_balance(txns: DataFrame) -> DataFrame:
     return run.select("txn_id", "account_id", "running_total")
 
 
-def global_numbering(txns: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Number every row 1..N in arrival order, without a single-task sort."""
-    numbered = ordered.row_numbers(txns, [], list(ARRIVAL), ordered.time_bucket("arrival_ts", bucket_seconds), "n")
+def global_numbering(txns: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """Number every row 1..N in arrival order, without a single-task sort.
+
+    ``bucket`` overrides the arrival-time buckets sized to the input.
+    """
+    bucket = ordered.sized_time_bucket(txns, "arrival_ts") if bucket is None else bucket
+    numbered = ordered.row_numbers(txns, [], list(ARRIVAL), bucket, "n")
     return numbered.select("n", "txn_id")
 
 

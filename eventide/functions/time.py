@@ -44,13 +44,3 @@ def local_as_utc(ntz: Column | str, truncate_to_second: bool = False, zone: str
     c = _c(ntz)
     secs = F.second(c) if truncate_to_second else F.date_part(F.lit("SECOND"), c)
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit(zone))
-
-
-def millis_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in whole milliseconds, as a long."""
-    return F.floor((F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(1000)).cast("long")
-
-
-def micros_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in microseconds, as a long."""
-    return F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))

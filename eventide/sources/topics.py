@@ -45,9 +45,13 @@ def relay_uppercase(df: DataFrame, topic: str = "text-lines") -> DataFrame:
     )
 
 
-def as_producer_records(df: DataFrame, topic: str, value: str = "value") -> DataFrame:
-    """Shape rows for a broker sink: null key, UTF-8 value bytes, target topic."""
+def as_producer_records(df: DataFrame, topic: str, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shape rows for a broker sink: null key, UTF-8 value bytes, target topic.
+
+    ``keep`` carries other columns along, e.g. the source position.
+    """
     return df.select(
+        *keep,
         F.lit(None).cast("binary").alias("key"),
         F.col(value).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),

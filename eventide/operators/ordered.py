@@ -7,13 +7,18 @@ window partition runs in one task, and one account or one word can hold a
 large share of all rows.
 
 Every scan here therefore partitions by ``(key, bucket)``, where ``bucket`` is
-a coarse, order-preserving slice of the ordering (usually a span of time).
-Each bucket is scanned locally with a window function. Its boundary is then
-fixed from a small summary table with one row per ``(key, bucket)``: the last
+an order-preserving slice of the ordering (usually a span of time). Each
+bucket is scanned locally with a window function. Its boundary is then fixed
+from a summary table with one row per non-empty ``(key, bucket)``: the last
 row of the previous bucket, the totals of all earlier buckets, or the first
-match in a later bucket. The summary grows with time span / bucket width, not
-with data volume, and the join back reuses the window's hash partitioning, so
-only the summary side is shuffled for it.
+match in a later bucket. The summary is built with a map-side partial
+aggregate, never exceeds the input, and is usually far smaller; the join back
+reuses the window's hash partitioning, so only the summary side moves for it.
+
+Bucket widths follow the load: ``load_time_bucket`` gives the few keys that
+hold a large share of rows narrow buckets and all others wide ones, and
+``sized_time_bucket`` sizes the buckets of key-less scans from the input's
+row count and time range.
 
 Keys are compared null-safely: they travel as one struct column, and struct
 equality treats null fields as equal, so a null key is a group of its own.

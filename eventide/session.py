@@ -57,9 +57,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executors' Python workers.
 
-    Zips the installed package next to the driver and adds it with
-    ``addPyFile``; executors fetch it from the driver. Needed only when the
-    package is not installed on the executors' Python.
+    Zips the package and adds it with ``addPyFile``. When the session names
+    a shared checkpoint folder, the zip is copied there and executors fetch
+    it from that folder; otherwise the driver serves it. Needed only when
+    the package is not installed on the executors' Python.
     """
     import os
     import tempfile
@@ -77,7 +78,15 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    if spark.conf.get(CHECKPOINT_CONF, None):
+        shared = f"{scratch_path(spark, 'pyfiles')}/eventide.zip"
+        jvm = sc._jvm
+        target = jvm.org.apache.hadoop.fs.Path(shared)
+        fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(True, True, jvm.org.apache.hadoop.fs.Path(zip_path), target)
+        sc.addPyFile(shared)
+    else:
+        sc.addPyFile(zip_path)
     spark.conf.set("spark.eventide.shipped", "1")
 
 

@@ -25,6 +25,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def record_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    left_name: str = "left",
+    right_name: str = "right",
+) -> DataFrame:
+    """Inner equi-join returning both whole records, as two struct columns.
+
+    Null keys match nothing; repeated rows on either side give repeated pairs.
+    """
+    lt, rt = left.alias("_l"), right.alias("_r")
+    joined = lt.join(rt, F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}"), "inner")
+    return joined.select(
+        F.struct(*[F.col(f"_l.{c}") for c in left.columns]).alias(left_name),
+        F.struct(*[F.col(f"_r.{c}") for c in right.columns]).alias(right_name),
+    )
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.joins import record_pairs
 from eventide.sources.tables import read_table
 
 # Price below which a purchase counts as cheap.
@@ -38,12 +39,7 @@ def cheap_purchases(spark: SparkSession, people: DataFrame, purchases: DataFrame
 
 def purchase_pairs(purchases: DataFrame, people: DataFrame) -> DataFrame:
     """Each purchase with its buyer, both as whole records."""
-    pu, pe = purchases.alias("pu"), people.alias("pe")
-    joined = pu.join(pe, F.col("pu.person_id") == F.col("pe.person_id"), "inner")
-    return joined.select(
-        F.struct(*[F.col(f"pu.{c}") for c in purchases.columns]).alias("purchase"),
-        F.struct(*[F.col(f"pe.{c}") for c in people.columns]).alias("person"),
-    )
+    return record_pairs(purchases, people, "person_id", "person_id", "purchase", "person")
 
 
 def revenue_by_country(people: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:

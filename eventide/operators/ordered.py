@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,15 +61,20 @@ def time_bucket(ts: Column | str, seconds: int) -> Column:
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     """Values of ``key`` holding at least ``share`` of the rows of ``df``.
 
-    Counts per key are combined map-side; only keys over the threshold reach
-    the driver, and there can be at most ``1 / share`` of them.
+    One pass counts rows per key, combined map-side; the per-key counts (one
+    row per key) are kept only while this function runs. The total comes
+    from them, and only keys over the threshold reach the driver: at most
+    ``1 / share`` of them.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
-    return [r[0] for r in hot.limit(int(1 / share) + 1).collect() if r[0] is not None]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        if total == 0:
+            return []
+        hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
+        return [r[0] for r in hot.limit(int(1 / share) + 1).collect() if r[0] is not None]
+    finally:
+        counts.unpersist()
 
 
 def load_time_bucket(

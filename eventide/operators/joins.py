@@ -89,13 +89,17 @@ def left_join_changelog(
       withdrawn at ``f``.
 
     Additions minus withdrawals equal the plain left join. Output:
-    ``is_add, change_ts`` then the fact and dimension columns.
+    ``is_add, change_ts`` then the fact and dimension columns. The dimension
+    side and its first arrivals are broadcast when a size check allows, so
+    a key with many facts does not skew a shuffle join.
     """
-    first = dims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(dim_ts).alias("_first_ts"))
+    first = broadcast_if_small(
+        dims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(dim_ts).alias("_first_ts"))
+    )
     f_sel = [F.col(c) for c in fact_cols]
     pairs = (
         facts.alias("f")
-        .join(dims.alias("d"), F.col(f"f.{key}") == F.col(f"d.{key}"), "inner")
+        .join(broadcast_if_small(dims).alias("d"), F.col(f"f.{key}") == F.col(f"d.{key}"), "inner")
         .select(
             F.lit(True).alias("is_add"),
             F.greatest(F.col(f"f.{fact_ts}"), F.col(f"d.{dim_ts}")).alias("change_ts"),

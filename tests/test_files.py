@@ -42,3 +42,28 @@ def test_lenient_csv_skips_bad_rows_whatever_is_selected(spark, tmp_path):
 def test_text_lines_keep_blank_lines(spark, tmp_path):
     path = _write(tmp_path, "t.txt", "one\n\n  two  \nthree\n")
     assert [r.line for r in read_text_lines(spark, path).collect()] == ["one", "", "  two  ", "three"]
+
+
+def test_lenient_csv_as_a_stream(spark, tmp_path):
+    from eventide.streaming import sinks
+    from tests.streams import run
+
+    src = tmp_path / "src"
+    src.mkdir()
+    (src / "a.csv").write_text("a,L1,2024-03-01T00:00:00Z\nb,L2,bad\n", encoding="utf-8")
+    (src / "b.csv").write_text("c,,2024-03-01T00:00:02Z\nd,L3\n", encoding="utf-8")
+    stream = read_csv_lenient(spark, str(src), streaming=True)
+    run(sinks.append_files(stream, str(tmp_path / "out"), str(tmp_path / "ck")))
+    assert sorted(r.item_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "c"]
+
+
+def test_producer_records_and_broker_options(spark):
+    from eventide.sources.topics import as_producer_records, broker_options
+
+    df = spark.createDataFrame([(0, 5, "HELLO"), (1, 6, None)], "partition int, offset long, value string")
+    recs = as_producer_records(df, "out-topic", keep=("offset",)).collect()
+    assert [(r.offset, r.key, None if r.value is None else bytes(r.value), r.topic) for r in recs] == [
+        (5, None, b"HELLO", "out-topic"), (6, None, None, "out-topic")]
+    opts = broker_options("broker:9092", "text-lines", starting="latest", **{"kafka.group.id": "g"})
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "text-lines", "startingOffsets": "latest",
+                    "kafka.group.id": "g"}

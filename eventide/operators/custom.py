@@ -33,16 +33,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DataType, StructType
 
+from eventide.session import ship_package
+
 
 def map_column(df: DataFrame, fn: Callable[..., pd.Series], cols: Sequence[str], return_type: DataType | str,
                out: str) -> DataFrame:
     """Add ``out = fn(*series)``; ``fn`` maps pandas Series of ``cols`` to one Series."""
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(fn, returnType=return_type)
     return df.withColumn(out, udf(*[F.col(c) for c in cols]))
 
 
 def filter_rows(df: DataFrame, predicate: Callable[..., pd.Series], cols: Sequence[str]) -> DataFrame:
     """Keep rows where ``predicate(*series)`` is true."""
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(predicate, returnType="boolean")
     return df.where(udf(*[F.col(c) for c in cols]))
 
@@ -59,6 +63,7 @@ def flat_map(df: DataFrame, fn: Callable[[dict[str, Any]], Iterable[tuple]], sch
     ``fn`` takes a row as a dict and yields output tuples matching
     ``schema``. Rows are handed over in Arrow batches, one batch at a time.
     """
+    ship_package(df.sparkSession)
     out_schema = schema
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,6 +109,7 @@ def reduce_values(df: DataFrame, column: str, fn: Callable[[Any, Any], Any], ret
     Returns one row ``result`` or, for an empty input, no row. Each task
     reduces its partition; the second step sees one partial per partition.
     """
+    ship_package(df.sparkSession)
     schema = f"result {return_type}"
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,6 +167,7 @@ def window_aggregate(
     input partition, so a hot window never gathers its rows in one task.
     Output: the group columns, then the fields of ``result_schema``.
     """
+    ship_package(df.sparkSession)
     keys = [window_col, *group_cols]
     key_types = dict(df.dtypes)
     key_ddl = ", ".join(f"`{k}` {key_types[k]}" for k in keys)
@@ -275,6 +282,7 @@ def keyed_process(
     job. ``clock``, if given, is evaluated natively into the ``_clock``
     column that ``KeyedHandler.clock`` reads by default.
     """
+    ship_package(df.sparkSession)
     key, order = list(key), list(order)
     names = _field_names(output_schema)
     if clock is not None:
@@ -318,6 +326,7 @@ def keyed_process_stream(
     Within a micro-batch a key's rows are sorted by ``order``; across
     batches the stream's own order holds.
     """
+    ship_package(df.sparkSession)
     key, order = list(key), list(order)
     names = _field_names(output_schema)
     if clock is not None:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.operators.patterns import LARGE_AMOUNT, SMALL_AMOUNT
+from eventide.session import ship_package
 
 
 def _batch(batches: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
@@ -44,6 +45,7 @@ def small_then_large_stream(
     state, so its state is removed; only accounts with a pending small
     amount are kept. Output: id, txn_id, arrival_ts, amount.
     """
+    ship_package(txns.sparkSession)
     timeout_us = None if timeout_ms is None else int(timeout_ms) * 1000
 
     def run(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
@@ -81,6 +83,7 @@ def running_counts_stream(df: DataFrame, key: str, order: Sequence[str], out: st
 
     State per key is one number. Output: the input columns plus ``out``.
     """
+    ship_package(df.sparkSession)
     schema = StructType([*df.schema.fields, StructField(out, LongType(), True)])
 
     def run(k, batches, state: GroupState) -> Iterator[pd.DataFrame]:
@@ -100,6 +103,7 @@ def count_window_average_stream(txns: DataFrame, size: int = 2) -> DataFrame:
     runs emitted. Division truncates toward zero. Output: account_id,
     pair_no, avg_cents.
     """
+    ship_package(txns.sparkSession)
 
     def run(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _batch(batches, ["arrival_ts", "txn_id"])
@@ -134,6 +138,7 @@ def rule_pairs_stream(items: DataFrame, rules: DataFrame, buckets: int = 64) ->
     later than the first item it covers. Output: rule_id, color, first_seq,
     second_seq.
     """
+    ship_package(items.sparkSession)
     tagged_items = items.select(
         F.pmod(F.hash("color"), F.lit(buckets)).alias("bucket"), F.lit("item").alias("kind"),
         F.col("seq"), F.col("color"), F.col("shape"),

@@ -59,3 +59,15 @@ def test_projection_prunes_columns(spark, folder):
 def test_price_filter_pushed_below_joins(spark, folder):
     plan = _plan(PE.cheap_purchases_join(spark, folder))
     assert "LessThan(price,40.0)" in plan
+
+
+def test_ordered_scan_reads_only_needed_columns(spark, folder):
+    plan = _plan(P.fraud_small_then_large(spark, folder))
+    schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
+    assert schemas and all("event_time_ms" not in s for s in schemas)
+
+
+def test_minute_stats_read_only_needed_columns(spark, folder):
+    plan = _plan(S.sensor_line_minute_stats(spark, folder))
+    schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
+    assert schemas and all("sensor_id" not in s and "arrival_ts" not in s for s in schemas)

@@ -32,7 +32,7 @@ def space_tokens(line: Column | str) -> Column:
     Tabs and other whitespace are ordinary characters.
     """
     line = _c(line)
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.rtrim(line)
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

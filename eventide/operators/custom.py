@@ -133,7 +133,8 @@ def reduce_values(df: DataFrame, column: str, fn: Callable[[Any, Any], Any], ret
         if vals:
             yield pd.DataFrame({"result": [functools.reduce(fn, vals)]})
 
-    return partials.coalesce(1).mapInPandas(final, schema)
+    # A shuffle, unlike coalesce, leaves the scan and the partial step in parallel.
+    return partials.repartition(1).mapInPandas(final, schema)
 
 
 @dataclass
@@ -246,16 +247,22 @@ def _records(batch: pd.DataFrame) -> list[dict[str, Any]]:
     return [dict(zip(names, row)) for row in zip(*columns)]
 
 
+def _fire(handler: KeyedHandler, state: dict[str, Any], ctx: KeyedContext, until: int | None = None) -> list[tuple]:
+    """Fire pending timers in order, those set meanwhile too; ``until`` is the clock, or None once it has run out."""
+    out: list[tuple] = []
+    while ctx.timers and (until is None or min(ctx.timers) <= until):
+        at = min(ctx.timers)
+        ctx.delete_timer(at)
+        out.extend(handler.on_timer(at, state, ctx))
+    return out
+
+
 def _run_handler(handler: KeyedHandler, records: Iterable[dict[str, Any]], state: dict[str, Any],
                  ctx: KeyedContext) -> list[tuple]:
     out: list[tuple] = []
     for record in records:
         if ctx.timers:
-            now = handler.clock(record)
-            due = sorted(t for t in ctx.timers if t <= now)
-            for t in due:
-                ctx.delete_timer(t)
-                out.extend(handler.on_timer(t, state, ctx))
+            out.extend(_fire(handler, state, ctx, handler.clock(record)))
         out.extend(handler.process(record, state, ctx))
     return out
 
@@ -275,7 +282,8 @@ def keyed_process(
     count); rows are partitioned by bucket and sorted by ``(bucket, key,
     order)``, so each group reaches Python as a stream of Arrow batches in
     which one key's records follow each other in order. The handler's state
-    starts fresh at every new key. Memory stays bounded however large a key
+    starts fresh at every new key, and timers still pending after a key's last
+    record fire then. Memory stays bounded however large a key
     is, and the per-group call overhead is paid per bucket, not per key. A
     key's records are processed by one task, in sequence: that is what
     ordered per-key state means. Batches that arrive out of order fail the
@@ -299,6 +307,7 @@ def keyed_process(
                 k = tuple(record[c] for c in key)
                 pos = tuple(record[c] for c in order)
                 if k != current:
+                    out.extend(_fire(handler, state, ctx) if ctx else ())
                     current, state, ctx, last = k, handler.initial_state(), KeyedContext(key=k), None
                 elif pos < last:
                     raise RuntimeError(f"records of key {k} arrived out of order")
@@ -306,6 +315,9 @@ def keyed_process(
                 out.extend(_run_handler(handler, (record,), state, ctx))
             if out:
                 yield pd.DataFrame.from_records(out, columns=names)
+        rest = _fire(handler, state, ctx) if ctx else ()
+        if rest:
+            yield pd.DataFrame.from_records(rest, columns=names)
 
     ordered_rows = rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *key, *order)
     return ordered_rows.groupBy(_BUCKET).applyInPandas(run, output_schema)

@@ -72,7 +72,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
         if total == 0:
             return []
         hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
-        return [r[0] for r in hot.limit(int(1 / share) + 1).collect() if r[0] is not None]
+        return [r[0] for r in hot.limit(int(1 / share) + 1).collect() ]
     finally:
         counts.unpersist()
 
@@ -98,25 +98,27 @@ def load_time_bucket(
     ts = F.col(ts) if isinstance(ts, str) else ts
     width = F.lit(int(coarse_seconds) * 1_000_000)
     if hot:
-        width = F.when(F.col(key).isin(hot), F.lit(int(fine_seconds) * 1_000_000)).otherwise(width)
+        is_hot = F.coalesce(F.col(key).isin([k for k in hot if k is not None]), F.lit(None in hot))
+        width = F.when(is_hot, F.lit(int(fine_seconds) * 1_000_000)).otherwise(width)
     return F.floor(F.unix_micros(ts) / width).cast("long")
 
 
 def sized_time_bucket(df: DataFrame, ts: Column | str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """Time bucket sized so buckets hold about ``rows_per_bucket`` rows on average.
 
-    One aggregate pass (row count and time range) picks the width, at least
+    One aggregate pass (row count and the time range of the middle 98% of the
+    rows, which a few stray times cannot stretch) picks the width, at least
     one second. Small inputs get a few wide buckets, so the bucket summary
     stays tiny; large inputs get narrow ones, so no task holds much more
     than the target even when arrivals come in bursts of a few times the mean.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
     stats = df.select(F.unix_micros(ts).alias("_us")).agg(
-        F.count("_us").alias("n"), F.min("_us").alias("lo"), F.max("_us").alias("hi")
+        F.count("_us").alias("n"), F.percentile_approx("_us", [0.01, 0.99]).alias("range")
     ).first()
     width = 1_000_000
     if stats.n:
-        span = max(int(stats.hi) - int(stats.lo), 1)
+        span = max(int(stats.range[1]) - int(stats.range[0]), 1)
         width = max(width, -(-span * int(rows_per_bucket) // int(stats.n)))
     return F.floor(F.unix_micros(ts) / F.lit(width)).cast("long")
 

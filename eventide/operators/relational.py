@@ -17,7 +17,7 @@ def iterate_until(
     df: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     keep_going: Callable[[DataFrame], Column],
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """Apply ``step`` at least once, then again to the rows where ``keep_going`` holds.
@@ -26,15 +26,17 @@ def iterate_until(
     union of all rows that left. Every ``checkpoint_every`` rounds the rows
     still looping are checkpointed to the shared checkpoint folder, which
     cuts the lineage so plans stay small and a lost executor recomputes from
-    the last checkpoint. Raises when rows are still looping after
-    ``max_iterations`` rounds.
+    the last checkpoint. With ``max_iterations``, raises when rows are still
+    looping after so many rounds.
     """
     from eventide.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
     looping = df
     done: DataFrame | None = None
-    for i in range(1, max_iterations + 1):
+    i = 0
+    while max_iterations is None or i < max_iterations:
+        i += 1
         stepped = step(looping)
         cond = keep_going(stepped)
         left = stepped.where(~F.coalesce(cond, F.lit(False)))

@@ -89,6 +89,12 @@ def backup_candidates(decoded: DataFrame, delay_ms: int = BACKUP_DELAY_MS) -> Da
     return materialize(on_time.withColumn("window_start", window_start("_event_ts", DAY_SECONDS)))
 
 
+def backup_quarantine(decoded: DataFrame) -> DataFrame:
+    """Records that no backup can hold: those that do not decode and those without a send time."""
+    reason = F.coalesce("reason", F.when(F.col("sent_at").isNull(), F.lit("no sentAt")))
+    return msg.quarantine(decoded.withColumn("reason", reason))
+
+
 def _ordered_messages() -> F.Column:
     """The group's messages as an array, in arrival order."""
     entry = F.struct(
@@ -158,7 +164,7 @@ def json_envelope(log: DataFrame, topic: str = JSON_TOPIC) -> DataFrame:
 
     def parsed(col: str) -> F.Column:
         text = F.col(col).cast("string")
-        doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+        doc = F.when(F.is_valid_utf8(text), msg.only_value(msg.wrapped_json(text), text))
         bad = F.col(col).isNotNull() & doc.isNull()
         return doc, bad
 
@@ -185,7 +191,7 @@ def json_kind_counts(log: DataFrame, topic: str = JSON_TOPIC) -> DataFrame:
     """
     recs = records_of(log, topic)
     text = F.col("value").cast("string")
-    parsed = recs.select("timestamp", F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("v"))
+    parsed = recs.select("timestamp", F.when(F.is_valid_utf8(text), msg.only_value(msg.wrapped_json(text), text)).alias("v"))
     objects = parsed.where(F.schema_of_variant("v").startswith("OBJECT"))
     kind_type = F.schema_of_variant(F.variant_get("v", "$.kind", "variant"))
     n_type = F.schema_of_variant(F.variant_get("v", "$.n", "variant"))

@@ -26,8 +26,9 @@ def write_decoded_and_quarantine(decoded: DataFrame, decoded_path: str, quaranti
 
 
 def publish_backups(backups: DataFrame, path: str) -> None:
-    """Each backup (or backup part) as one JSON document per line."""
-    M.backup_json(backups).select("value").write.mode("overwrite").text(path)
+    """Each backup as one JSON document per line, in a folder for its day and, if it has one, its part number."""
+    keys = [c for c in ("window_start", "part_no") if c in backups.columns]
+    M.backup_json(backups).write.mode("overwrite").partitionBy(*keys).text(path)
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:

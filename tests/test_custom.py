@@ -45,13 +45,18 @@ def test_window_aggregate_merges_partials(spark):
     assert {r.w: r.n for r in window_aggregate(df, "w", counter, "n long").collect()} == {0: 20, 1: 20, 2: 20}
 
 
-def test_keyed_process_matches_declarative_timeout_rule(spark):
+def test_keyed_process_fires_timers_without_a_later_record(spark):
     t0 = dt.datetime(2024, 3, 1)
-    seq = [(0, 0.5), (50, 0.5), (100, 600.0), (200, 0.5), (260, 600.0), (300, 0.2), (301, 0.2), (302, 900.0)]
-    rows = [(i, 1, 0, t0 + dt.timedelta(seconds=s), a) for i, (s, a) in enumerate(seq)]
-    df = spark.createDataFrame(rows, "txn_id long, account_id long, event_time_ms long, arrival_ts timestamp, amount double")
-    got = sorted(r.txn_id for r in keyed_process(df, ["account_id"], ["arrival_ts", "txn_id"], C.SmallThenLargeDetector(),
-                                                 "id long, txn_id long, arrival_ts timestamp",
-                                                 clock=F.unix_micros("arrival_ts")).collect())
-    expect = sorted(r.txn_id for r in P.small_then_large_alerts(df, timeout_ms=60_000).collect())
-    assert got == expect == [2, 7]
+    rows = [(i, a, t0 + dt.timedelta(seconds=s)) for i, (a, s) in enumerate([(1, 0), (1, 50), (1, 200), (2, 10), (3, 5), (3, 65), (3, 5)])]
+    df = spark.createDataFrame(rows, "txn_id long, account_id long, arrival_ts timestamp")
+    got = keyed_process(df, ["account_id"], ["arrival_ts", "txn_id"], C.SilenceWatch(60_000_000),
+                        "account_id long, txn_id long, silent_at_us long", clock=F.unix_micros("arrival_ts")).collect()
+    start = int(t0.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert sorted((r.account_id, r.txn_id, r.silent_at_us // 1_000_000 - start) for r in got) == [
+        (1, 1, 110), (1, 2, 260), (2, 3, 70), (3, 5, 125), (3, 6, 65)
+    ]
+
+
+def test_reduce_shuffles_its_partials(spark, sf_tiny):
+    plan = C.custom_reduce(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Coalesce" not in plan

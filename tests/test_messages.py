@@ -117,3 +117,16 @@ def test_numbered_records_lines(spark):
     recs = log(spark, [b"a", None, b"c"], topic="text-lines")
     got = sorted((r.n, r.line.split(": ", 1)[1]) for r in M.numbered_records(recs).collect())
     assert got == [(1, "(a,1)"), (2, "(null,2)"), (3, "(c,3)")]
+
+
+def test_strict_json_and_send_times(spark):
+    """Made-up records, each broken in one way that a lenient parser would overlook."""
+    raw = ['{"sender":"a"} trailing', '{"sender":"a"},1', '{"sentAt":[99999999999,1,1,0,0]}', '{"sentAt":"2024-01-01T08:00\\n"}', '{"sender":"a"}']
+    rows = [("chat-messages", 0, i, None, bytearray(v.encode()), dt.datetime(2024, 1, 1), 0) for i, v in enumerate(raw)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestamp_type int")
+    decoded = msg.chat_messages(log)
+    assert {r.offset: r.reason for r in decoded.collect()} == {
+        0: "malformed JSON", 1: "malformed JSON", 2: "unreadable sentAt", 3: "unreadable sentAt", 4: None
+    }
+    aside = {r.offset: r.reason for r in M.backup_quarantine(decoded).collect()}
+    assert len(aside) == 5 and aside[4] == "no sentAt"

@@ -48,3 +48,10 @@ def test_broadcast_only_within_limit(spark):
     joined_big = spark.range(1000).join(broadcast_if_small(big, max_rows=50), "id")
     assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
     assert joined_big.count() == 100 and joined_small.count() == 10
+
+
+def test_stray_times_do_not_widen_buckets(spark):
+    rows = spark.range(10_000).select(F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 10).alias("ts"))
+    rows = rows.unionByName(spark.range(1).select(F.timestamp_seconds("id").alias("ts")))
+    sizes = rows.groupBy(ordered.sized_time_bucket(rows, "ts", rows_per_bucket=500).alias("b")).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1500

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import local_as_utc, utc_date, window_start
 from eventide.operators import ordered
+from eventide.operators.graph import connected_components
 from eventide.operators.joins import broadcast_if_small
 from eventide.operators.windows import closed_before, tumbling_end, with_watermark_before
 from eventide.session import materialize
@@ -220,6 +221,39 @@ def _chat(spark: SparkSession, folder: str) -> DataFrame:
     return msg.chat_messages(message_log(spark, folder), CHAT_TOPIC)
 
 
+def restore_backups(published: DataFrame) -> DataFrame:
+    """The chat messages held by published backups (column ``value``, JSON as ``backup_json`` writes it).
+
+    Backups can be delivered more than once; those with the same ``uuid`` are
+    one. ``pos`` is a message's place in its day's backup, from 1.
+    """
+    shape = "inputMessages array<struct<sender string, recipient string, sentAt array<bigint>, message string>>, uuid string"
+    backups = published.select(F.from_json("value", shape).alias("b")).select("b.*").dropDuplicates(["uuid"])
+    rows = backups.select(F.posexplode("inputMessages").alias("at", "m")).select("at", "m.*")
+    sent_at = msg.local_time_from_array("sentAt")
+    return rows.select(
+        F.to_date(sent_at).alias("day"), (F.col("at") + 1).cast("long").alias("pos"),
+        "sender", "recipient", sent_at.alias("sent_at"), "message",
+    )
+
+
+def contact_groups(decoded: DataFrame) -> DataFrame:
+    """Per day, the groups of people whom messages link, directly or through others.
+
+    One row per day and person: ``group_id`` is the smallest name of the
+    group, ``group_size`` its number of people. Messages without a sender,
+    recipient or send time link nobody.
+    """
+    person = lambda c: F.struct("day", F.col(c).alias("person"))
+    sent = messages_with_day(decoded).select("day", "sender", "recipient").dropna()
+    links = materialize(sent.select(person("sender").alias("a"), person("recipient").alias("b")).distinct())
+    people = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    grouped = people.join(connected_components(links), "id", "left").select("id", F.coalesce("component", "id").alias("group"))
+    grouped = materialize(grouped)
+    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group").select("id.day", "id.person", F.col("group.person").alias("group_id"), "group_size")
+
+
 # Jobs: (spark, folder) -> DataFrame.
 
 def topic_read_strings(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,6 +312,10 @@ def checkpointed_record_counter(spark: SparkSession, folder: str) -> DataFrame:
     return numbered_records(message_log(spark, folder))
 
 
+def daily_contact_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return contact_groups(msg.chat_messages(message_log(spark, folder)))
+
+
 # DuckDB statements stating what the jobs return.
 
 TOPIC_READ_STRINGS_SQL = """

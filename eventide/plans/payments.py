@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from eventide.functions.time import from_epoch_millis, utc_date, window_start
 from eventide.operators import ordered
 from eventide.operators.patterns import FLAG_TIMEOUT_MS, small_then_large
+from eventide.operators.windows import sessions
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 ARRIVAL = ("arrival_ts", "txn_id")
@@ -206,6 +208,45 @@ def tumbling_max(
     )
 
 
+def velocity_features(txns: DataFrame, span_seconds: int = 86_400) -> DataFrame:
+    """For each transaction, its account's transactions in the ``span_seconds`` before it arrived: count and total.
+
+    One arriving exactly the span earlier counts, one arriving at the same
+    instant does not. Copies count once; null and NaN amounts count but add
+    nothing. Both numbers are differences of two running sums, read just
+    before the arrival and just before the span's start, so the work does not
+    grow with the number of transactions inside the span.
+    """
+    once = distinct_transactions(txns).select(
+        "txn_id", "account_id", F.unix_micros("arrival_ts").alias("us"), valid_amount().cast("decimal(26,6)").alias("amount")
+    )
+    # Readings come before the transactions of the same instant.
+    event = lambda shift, kind: F.struct(F.timestamp_micros(F.col("us") - shift).alias("at"), F.lit(kind).alias("kind"))
+    events = once.withColumn("e", F.explode(F.array(event(span_seconds * 1_000_000, 0), event(0, 1), event(0, 2))))
+    arrives = F.col("e.kind") == 2
+    events = materialize(events.select(
+        "txn_id", "account_id", "e.at", "e.kind", arrives.cast("long").alias("one"), F.when(arrives, F.col("amount")).alias("amount")
+    ))
+    bucket = ordered.load_time_bucket(events, "account_id", "at")
+    order = ["at", "kind", "txn_id"]
+    counted = materialize(ordered.running_sum(events, ["account_id"], order, bucket, "one", "count"))
+    summed = ordered.running_sum(counted, ["account_id"], order, bucket, "amount", "total")
+    within = lambda c: F.sum(F.when(F.col("kind") == 1, F.col(c)).when(F.col("kind") == 0, -F.col(c)))
+    return summed.where("kind < 2").groupBy("txn_id", "account_id").agg(
+        within("count").alias("prior_txns"), within("total").cast("double").alias("prior_total")
+    )
+
+
+def arrival_sessions(txns: DataFrame, gap_ms: int = 60_000) -> DataFrame:
+    """Each account's transactions grouped into sessions that a pause of more than ``gap_ms`` in arrivals ends."""
+    found = sessions(txns.select("account_id", "arrival_ts"), ["account_id"], "arrival_ts", gap_ms)
+    return found.select(
+        "account_id", "session_start",
+        (F.col("session_last") + F.expr(f"INTERVAL {int(gap_ms) - 1} MILLISECONDS")).alias("session_rowtime"),
+        F.col("events").alias("txns"),
+    )
+
+
 # Jobs: (spark, folder) -> DataFrame over the transactions table.
 
 def fraud_alert_every_transaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +321,14 @@ def tumbling_max_amount(spark: SparkSession, folder: str) -> DataFrame:
     return tumbling_max(transactions(spark, folder))
 
 
+def account_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
+    return velocity_features(transactions(spark, folder))
+
+
+def account_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_sessions(transactions(spark, folder))
+
+
 # DuckDB statements stating what the jobs above return, over views named
 # after the tables. Tests compare each job with its statement.
 
@@ -390,3 +439,18 @@ v AS (SELECT * FROM k WHERE amount IS NOT NULL AND NOT isnan(amount)),
 r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY amount DESC, arrival_ts, txn_id) AS rn FROM v)
 SELECT make_timestamptz(ws * 1000) AS window_start, txn_id, account_id, amount FROM r WHERE rn = 1
 """
+
+VELOCITY_SQL = """
+WITH d AS (SELECT DISTINCT ON (txn_id) txn_id, account_id, epoch_us(arrival_ts) AS us, amount FROM transactions)
+SELECT txn_id, account_id, count(*) OVER w AS prior_txns,
+       CAST(coalesce(sum(CASE WHEN NOT isnan(amount) THEN CAST(amount AS DECIMAL(26, 6)) END) OVER w, 0) AS DOUBLE) AS prior_total
+FROM d WINDOW w AS (PARTITION BY account_id ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING)
+"""
+
+ARRIVAL_SESSIONS_SQL = """
+WITH t AS (SELECT account_id, epoch_us(arrival_ts) AS us FROM transactions),
+g AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY account_id ORDER BY us) <= 60000000 THEN 0 ELSE 1 END AS opens FROM t),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY account_id ORDER BY us, opens DESC ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT account_id, make_timestamptz(min(us)) AS session_start, make_timestamptz(max(us) + 59999000) AS session_rowtime, count(*) AS txns
+FROM s GROUP BY account_id, session
+"""

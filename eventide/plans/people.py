@@ -78,6 +78,25 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
             read_table(spark, folder, "products"))
 
 
+def bought_together(purchases: DataFrame) -> DataFrame:
+    """For each pair of products, the people who bought both, and the buyers of each.
+
+    A person counts once per product. Purchases without a person or product
+    are skipped. The pairs of one person are at most those of the result.
+    """
+    bought = purchases.select("person_id", "product_id").dropna().distinct()
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    first = bought.withColumnRenamed("product_id", "product_a")
+    second = bought.withColumnRenamed("product_id", "product_b")
+    pairs = first.join(second, "person_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("buyers_both")
+    )
+    of = lambda side: buyers.toDF(f"product_{side}", f"buyers_{side}")
+    return pairs.join(of("a"), "product_a").join(of("b"), "product_b").select(
+        "product_a", "product_b", "buyers_both", "buyers_a", "buyers_b"
+    )
+
+
 # Jobs: (spark, folder) -> DataFrame.
 
 def cheap_purchases_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +124,10 @@ def sort_people_within_partitions(spark: SparkSession, folder: str) -> DataFrame
     return sorted_within_partitions(read_table(spark, folder, "people"))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return bought_together(read_table(spark, folder, "purchases"))
+
+
 # DuckDB statements stating what the jobs return.
 
 CHEAP_PURCHASES_SQL = """
@@ -128,3 +151,12 @@ COUNT_BY_COUNTRY_GENDER_SQL = (
 PROJECT_FIELDS_SQL = "SELECT person_id AS id, last_name AS name FROM people"
 
 SORT_WITHIN_PARTITIONS_SQL = "SELECT * FROM people"
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT person_id, product_id FROM purchases WHERE person_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS buyers_both
+      FROM b x JOIN b y ON x.person_id = y.person_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, buyers_both, i.buyers AS buyers_a, j.buyers AS buyers_b
+FROM p JOIN n i ON i.product_id = product_a JOIN n j ON j.product_id = product_b
+"""

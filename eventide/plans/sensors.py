@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
+from eventide.operators import ordered
 from eventide.operators.joins import broadcast_if_small, left_join_changelog
 from eventide.sources.files import read_csv_lenient
 from eventide.sources.tables import read_table
 
+# Time without a reading after which a sensor counts as silent.
+SILENCE_SECONDS = 6 * 3600
+
 
 def enrich(readings: DataFrame, items: DataFrame) -> DataFrame:
     """Each reading with the item ids of its line; readings without an item keep a null.
@@ -57,6 +61,21 @@ def sensor_item_enrichment_from_csv(spark: SparkSession, folder: str, items_csv:
     return enrich(read_table(spark, folder, "sensor_readings"), read_csv_lenient(spark, items_csv))
 
 
+def silences(readings: DataFrame, timeout_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """An alert for each arrival that its sensor followed with nothing for ``timeout_seconds``.
+
+    A reading that arrives exactly at the deadline comes too late. The last
+    arrival of every sensor raises an alert too, as the clock runs on.
+    ``streaming.stateful.silence_alerts_stream`` raises the same alerts live.
+    """
+    arrivals = readings.select("sensor_id", "arrival_ts").distinct()
+    bucket = ordered.load_time_bucket(readings, "sensor_id", "arrival_ts")
+    following = ordered.next_value(arrivals, ["sensor_id"], ["arrival_ts"], bucket, "arrival_ts", "next_ts")
+    deadline = F.timestamp_micros(F.unix_micros("arrival_ts") + int(timeout_seconds) * 1_000_000)
+    silent = F.col("next_ts").isNull() | (F.col("next_ts") >= deadline)
+    return following.where(silent).select("sensor_id", F.col("arrival_ts").alias("last_arrival_ts"), deadline.alias("alert_ts"))
+
+
 # Jobs: (spark, folder) -> DataFrame.
 
 def sensor_item_enrichment_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +86,10 @@ def sensor_line_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
     return line_minute_stats(read_table(spark, folder, "sensor_readings"))
 
 
+def sensor_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return silences(read_table(spark, folder, "sensor_readings"))
+
+
 # DuckDB statements stating what the jobs return.
 
 ENRICHMENT_SQL = """
@@ -93,3 +116,10 @@ SELECT line_id, make_timestamptz(ws) AS window_start, count(*) AS readings, coun
        min(x) AS min_value, max(x) AS max_value, avg(x) AS avg_value
 FROM v GROUP BY line_id, ws
 """
+
+SILENCES_SQL = """
+WITH a AS (SELECT DISTINCT sensor_id, arrival_ts FROM sensor_readings),
+n AS (SELECT *, lead(arrival_ts) OVER (PARTITION BY sensor_id ORDER BY arrival_ts) AS next_ts FROM a)
+SELECT sensor_id, arrival_ts AS last_arrival_ts, arrival_ts + INTERVAL 6 HOUR AS alert_ts
+FROM n WHERE next_ts IS NULL OR next_ts >= arrival_ts + INTERVAL 6 HOUR
+"""

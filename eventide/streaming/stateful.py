@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.operators.patterns import LARGE_AMOUNT, SMALL_AMOUNT
+from eventide.plans.sensors import SILENCE_SECONDS
 from eventide.session import ship_package
 
 
@@ -179,3 +180,39 @@ def rule_pairs_stream(items: DataFrame, rules: DataFrame, buckets: int = 64) ->
         run, "rule_id long, color string, first_seq long, second_seq long", "state string",
         "append", GroupStateTimeout.NoTimeout,
     )
+
+def silence_alerts_stream(readings: DataFrame, timeout_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Alerts for sensors that have sent nothing for ``timeout_seconds``, over readings in order of arrival.
+
+    State per sensor is its last arrival. Its deadline is a timer on the
+    stream's clock, which the arrivals of all sensors move on, so a sensor
+    that never reports again raises its alert too. State and timers are kept
+    with the query's checkpoint.
+    """
+    ship_package(readings.sparkSession)
+    timeout_us = int(timeout_seconds) * 1_000_000
+
+    def run(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            last = state.get[0]
+            state.remove()
+            yield pd.DataFrame({"sensor_id": [key[0]], "last_us": [last]})
+            return
+        arrivals = np.unique(np.concatenate([b["us"].unique() for b in batches]))
+        if state.exists:
+            arrivals = np.unique(np.append(arrivals, state.get[0]))
+        silent = arrivals[:-1][np.diff(arrivals) >= timeout_us]
+        last = int(arrivals[-1])
+        state.update((last,))
+        # Timers count in milliseconds; one that is already due fires with the next batch.
+        state.setTimeoutTimestamp(max(-(-(last + timeout_us) // 1000), state.getCurrentWatermarkMs() + 1))
+        if len(silent):
+            yield pd.DataFrame({"sensor_id": key[0], "last_us": silent})
+
+    clocked = readings.withWatermark("arrival_ts", "1 second").select("sensor_id", "arrival_ts", F.unix_micros("arrival_ts").alias("us"))
+    alerts = clocked.groupBy("sensor_id").applyInPandasWithState(
+        run, "sensor_id string, last_us long", "last_us long", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return alerts.select(
+        "sensor_id", F.timestamp_micros("last_us").alias("last_arrival_ts"), F.timestamp_micros(F.col("last_us") + timeout_us).alias("alert_ts")
+    )

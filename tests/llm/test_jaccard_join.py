@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from eventide.llm import graph, jaccard_join
+from eventide.llm import jaccard_join
+from eventide.operators import graph
 
 
 def brute_force(rows):

@@ -21,7 +21,7 @@ JVM, and none gathers a table, a group or a partition on the driver.
 from __future__ import annotations
 
 import functools
-import json
+import pickle
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -304,7 +304,7 @@ def keyed_process(
         for batch in batches:
             out: list[tuple] = []
             for record in _records(batch.drop(columns=[_BUCKET])):
-                k = tuple(record[c] for c in key)
+                k = tuple(None if pd.isna(record[c]) else record[c] for c in key)
                 pos = tuple(record[c] for c in order)
                 if k != current:
                     out.extend(_fire(handler, state, ctx) if ctx else ())
@@ -334,7 +334,8 @@ def keyed_process_stream(
     """The streaming form of ``keyed_process``.
 
     State (the handler's dict and pending timers) is kept per key in the
-    state store as JSON, so it survives restarts with the query checkpoint.
+    state store, pickled so that its values keep their types, and survives
+    restarts with the query checkpoint.
     Within a micro-batch a key's rows are sorted by ``order``; across
     batches the stream's own order holds.
     """
@@ -346,17 +347,16 @@ def keyed_process_stream(
 
     def run(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            saved = json.loads(state.get[0])
-            st, timers = saved["state"], saved["timers"]
+            st, timers = pickle.loads(state.get[0])
         else:
             st, timers = handler.initial_state(), []
         ctx = KeyedContext(key=k, timers=timers)
         rows_in = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
         out = _run_handler(handler, _records(rows_in), st, ctx)
-        state.update((json.dumps({"state": st, "timers": ctx.timers}, default=str),))
+        state.update((pickle.dumps((st, ctx.timers)),))
         if out:
             yield pd.DataFrame.from_records(out, columns=names)
 
     return df.groupBy(*key).applyInPandasWithState(
-        run, output_schema, "state string", "append", GroupStateTimeout.NoTimeout
+        run, output_schema, "state binary", "append", GroupStateTimeout.NoTimeout
     )

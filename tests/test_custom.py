@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from eventide.operators.custom import Aggregate, filter_rows, flat_map, key_by, keyed_process, map_column, reduce_values, window_aggregate
+from eventide.operators.custom import Aggregate, KeyedHandler, filter_rows, flat_map, key_by, keyed_process, map_column, reduce_values, window_aggregate
 from eventide.plans import custom as C
 from eventide.plans import payments as P
 
@@ -60,3 +60,15 @@ def test_keyed_process_fires_timers_without_a_later_record(spark):
 def test_reduce_shuffles_its_partials(spark, sf_tiny):
     plan = C.custom_reduce(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Coalesce" not in plan
+
+
+class Position(KeyedHandler):
+    def process(self, record, state, ctx):
+        state["n"] = state.get("n", 0) + 1
+        return ((int(record["i"]), state["n"]),)
+
+
+def test_records_without_a_key_share_their_state(spark):
+    df = spark.createDataFrame([(0, None), (1, 5), (2, None), (3, None)], "i long, k long")
+    got = keyed_process(df, ["k"], ["i"], Position(), "i long, n long", buckets=1).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1), (1, 1), (2, 2), (3, 3)]

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, interval joins and left-join change logs."""
+"""Joins: whole-record pairs, interval joins and left-join change logs."""
 
 from __future__ import annotations
 
@@ -7,23 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be copied to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is left to a
-    shuffle join, and adaptive execution may still broadcast it if run-time
-    statistics show it is small.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def record_pairs(
     left: DataFrame,
@@ -68,6 +51,25 @@ def interval_join(
     return left.join(right, cond, "inner")
 
 
+def changelog_pairs(
+    facts: DataFrame,
+    dims: DataFrame,
+    key: str,
+    fact_ts: str,
+    dim_ts: str,
+    fact_cols: Sequence[str],
+    dim_cols: Sequence[str],
+) -> DataFrame:
+    """The joined pairs of a left join's change log, each added at the later of its two arrivals."""
+    joined = facts.alias("f").join(dims.alias("d"), F.col(f"f.{key}") == F.col(f"d.{key}"), "inner")
+    return joined.select(
+        F.lit(True).alias("is_add"),
+        F.greatest(F.col(f"f.{fact_ts}"), F.col(f"d.{dim_ts}")).alias("change_ts"),
+        *[F.col(f"f.{c}").alias(c) for c in fact_cols],
+        *[F.col(f"d.{c}").alias(c) for c in dim_cols],
+    )
+
+
 def left_join_changelog(
     facts: DataFrame,
     dims: DataFrame,
@@ -89,24 +91,11 @@ def left_join_changelog(
       withdrawn at ``f``.
 
     Additions minus withdrawals equal the plain left join. Output:
-    ``is_add, change_ts`` then the fact and dimension columns. The dimension
-    side and its first arrivals are broadcast when a size check allows, so
-    a key with many facts does not skew a shuffle join.
+    ``is_add, change_ts`` then the fact and dimension columns.
     """
-    first = broadcast_if_small(
-        dims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(dim_ts).alias("_first_ts"))
-    )
+    first = dims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(dim_ts).alias("_first_ts"))
     f_sel = [F.col(c) for c in fact_cols]
-    pairs = (
-        facts.alias("f")
-        .join(broadcast_if_small(dims).alias("d"), F.col(f"f.{key}") == F.col(f"d.{key}"), "inner")
-        .select(
-            F.lit(True).alias("is_add"),
-            F.greatest(F.col(f"f.{fact_ts}"), F.col(f"d.{dim_ts}")).alias("change_ts"),
-            *[F.col(f"f.{c}").alias(c) for c in fact_cols],
-            *[F.col(f"d.{c}").alias(c) for c in dim_cols],
-        )
-    )
+    pairs = changelog_pairs(facts, dims, key, fact_ts, dim_ts, fact_cols, dim_cols)
     dim_types = dict(dims.dtypes)
     nulls = [F.lit(None).cast(dim_types[c]).alias(c) for c in dim_cols]
     with_first = facts.join(first, key, "left")

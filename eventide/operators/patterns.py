@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
-from eventide.operators.joins import broadcast_if_small
 
 # Thresholds of the small-then-large fraud rule, in account currency.
 SMALL_AMOUNT = 1.00
@@ -87,10 +86,10 @@ def rule_pairs(
     ``respect_effective_seq`` a rule sees only items with ``seq`` above its
     ``effective_seq``.
 
-    Rules reach every key through a broadcast join when they are few. Output:
+    Rules reach every key through a join, which Spark broadcasts when they are few. Output:
     rule_id, key, first_seq, second_seq, first_shape, second_shape.
     """
-    by_shape = broadcast_if_small(explode_rules(rules))
+    by_shape = explode_rules(rules)
     tagged = items.select(F.col(key), F.col(seq), F.col(shape)).join(by_shape, shape, "inner")
     if respect_effective_seq:
         tagged = tagged.where(F.col(seq) > F.col("effective_seq"))
@@ -104,7 +103,7 @@ def rule_pairs(
     )
     firsts = scanned.where(F.col("is_first") & F.col("second_seq").isNotNull())
     shapes = rules.select("rule_id", "first_shape", "second_shape")
-    return firsts.join(broadcast_if_small(shapes), "rule_id").select(
+    return firsts.join(shapes, "rule_id").select(
         "rule_id", F.col(key), F.col(seq).alias("first_seq"), "second_seq", "first_shape", "second_shape"
     )
 

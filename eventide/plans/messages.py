@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from eventide.functions.time import local_as_utc, utc_date, window_start
 from eventide.operators import ordered
 from eventide.operators.graph import connected_components
-from eventide.operators.joins import broadcast_if_small
 from eventide.operators.windows import closed_before, tumbling_end, with_watermark_before
 from eventide.session import materialize
 from eventide.sources import messages as msg
@@ -61,14 +60,13 @@ def pair_counts(decoded: DataFrame) -> DataFrame:
 def heavy_senders_daily(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     """Senders holding more than ``share`` of a day's messages, with their counts.
 
-    Counts are exact: per (day, sender) they are combined map-side before the
-    shuffle, and the per-day totals (one row per day) are broadcast after a
-    size check.
+    Counts are exact. Records are decoded and counted once, per day and
+    sender; the totals of the days are sums of these counts.
     """
     rows = messages_with_day(decoded)
-    per_sender = rows.groupBy("day", "sender").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = rows.groupBy(F.col("day").alias("_day")).agg(F.count(F.lit(1)).alias("_total"))
-    joined = per_sender.join(broadcast_if_small(per_day), per_sender["day"].eqNullSafe(per_day["_day"]))
+    per_sender = materialize(rows.groupBy("day", "sender").agg(F.count(F.lit(1)).alias("_n")))
+    per_day = per_sender.groupBy(F.col("day").alias("_day")).agg(F.sum("_n").alias("_total"))
+    joined = per_sender.join(per_day, per_sender["day"].eqNullSafe(per_day["_day"]))
     return joined.where(F.col("_n") > F.col("_total") * share).select(
         "day", "sender", F.col("_n").cast("double").alias("est_messages")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
 from eventide.operators import ordered
-from eventide.operators.joins import broadcast_if_small, left_join_changelog
+from eventide.operators.joins import left_join_changelog
 from eventide.sources.files import read_csv_lenient
 from eventide.sources.tables import read_table
 
@@ -18,11 +18,9 @@ SILENCE_SECONDS = 6 * 3600
 def enrich(readings: DataFrame, items: DataFrame) -> DataFrame:
     """Each reading with the item ids of its line; readings without an item keep a null.
 
-    Items are the small side and are broadcast when their row count is
-    within the limit; otherwise the join shuffles on ``line_id``. Works
-    unchanged when ``readings`` is a stream.
+    Works unchanged when ``readings`` is a stream.
     """
-    lines = broadcast_if_small(items.select(F.col("line_id").alias("_item_line"), "item_id"))
+    lines = items.select(F.col("line_id").alias("_item_line"), "item_id")
     joined = readings.join(lines, F.col("line_id") == F.col("_item_line"), "left")
     return joined.select("reading_id", "sensor_id", "reading_value", "item_id")
 

@@ -1,11 +1,10 @@
-"""Checkpointing, hot-key detection, bucket sizing and size-checked broadcasts."""
+"""Checkpointing, hot-key detection and bucket sizing."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
-from eventide.operators.joins import broadcast_if_small
 from eventide.session import materialize
 
 
@@ -41,15 +40,6 @@ def test_sized_bucket_scales_with_rows(spark):
     assert 4 <= few <= 5 and many == 1000
 
 
-def test_broadcast_only_within_limit(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    joined_small = spark.range(1000).join(broadcast_if_small(small, max_rows=50), "id")
-    joined_big = spark.range(1000).join(broadcast_if_small(big, max_rows=50), "id")
-    assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
-    assert joined_big.count() == 100 and joined_small.count() == 10
-
-
 def test_stray_times_do_not_widen_buckets(spark):
     rows = spark.range(10_000).select(F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 10).alias("ts"))
     rows = rows.unionByName(spark.range(1).select(F.timestamp_seconds("id").alias("ts")))

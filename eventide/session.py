@@ -28,6 +28,10 @@ def build_session(app_name: str = "eventide", master: str | None = None, **conf:
         # Remove checkpoint files once nothing references the checkpointed data.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
+        # Streaming state on local disk rather than on the heap, saved as changes to the last snapshot.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():

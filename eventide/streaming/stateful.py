@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
+from eventide.operators.joins import changelog_pairs
 from eventide.operators.patterns import LARGE_AMOUNT, SMALL_AMOUNT
+from eventide.plans.payments import cents
 from eventide.plans.sensors import SILENCE_SECONDS
 from eventide.session import ship_package
 
@@ -108,12 +109,8 @@ def count_window_average_stream(txns: DataFrame, size: int = 2) -> DataFrame:
 
     def run(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _batch(batches, ["arrival_ts", "txn_id"])
-        amount = pdf["amount"].astype("float64")
-        amount = amount[~amount.isna()]
-        # Round the double product half away from zero on its shortest decimal form.
-        cents = [int(Decimal(repr(a * 100.0)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) for a in amount]
         pending, done = ([], 0) if not state.exists else (json.loads(state.get[0]), state.get[1])
-        values = pending + cents
+        values = pending + pdf["cents"].tolist()
         full = len(values) // size
         rows = []
         for i in range(full):
@@ -123,31 +120,36 @@ def count_window_average_stream(txns: DataFrame, size: int = 2) -> DataFrame:
         if rows:
             yield pd.DataFrame.from_records(rows, columns=["account_id", "pair_no", "avg_cents"])
 
-    return txns.groupBy("account_id").applyInPandasWithState(
+    valid = txns.where(F.col("amount").isNotNull() & ~F.isnan("amount"))
+    return valid.select("account_id", "arrival_ts", "txn_id", cents().cast("long").alias("cents")).groupBy("account_id").applyInPandasWithState(
         run, "account_id long, pair_no long, avg_cents long", "pending string, runs long",
         "append", GroupStateTimeout.NoTimeout,
     )
 
 
-def rule_pairs_stream(items: DataFrame, rules: DataFrame, buckets: int = 64) -> DataFrame:
+def rule_pairs_stream(items: DataFrame, rules: DataFrame, buckets: int = 64, rule_buckets: int = 8) -> DataFrame:
     """Shape-rule matching where rules arrive as a second stream.
 
-    Rules are copied to every one of ``buckets`` key buckets and items go to
-    the bucket of their colour, so each bucket's state holds the rules seen
-    so far and a buffer per (colour, rule). A rule covers items with ``seq``
+    State is split by colour into ``buckets`` and by rule into
+    ``rule_buckets``, so the rules share the work on a colour that most items
+    have. An item goes to all parts of its colour's bucket, a rule to its part
+    of every bucket; each part holds its rules seen so far and a buffer per
+    (colour, rule). A rule covers items with ``seq``
     above its ``effective_seq``; results are exact when a rule arrives no
     later than the first item it covers. Output: rule_id, color, first_seq,
     second_seq.
     """
     ship_package(items.sparkSession)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tagged_items = items.select(
-        F.pmod(F.hash("color"), F.lit(buckets)).alias("bucket"), F.lit("item").alias("kind"),
+        F.pmod(F.hash("color"), F.lit(buckets)).alias("bucket"), every(rule_buckets).alias("part"), F.lit("item").alias("kind"),
         F.col("seq"), F.col("color"), F.col("shape"),
         F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("string").alias("first_shape"),
         F.lit(None).cast("string").alias("second_shape"), F.lit(None).cast("long").alias("effective_seq"),
     )
     tagged_rules = rules.select(
-        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"), F.lit("rule").alias("kind"),
+        every(buckets).alias("bucket"), F.pmod(F.hash(F.col("rule_id").cast("long")), F.lit(rule_buckets)).alias("part"),
+        F.lit("rule").alias("kind"),
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("color"),
         F.lit(None).cast("string").alias("shape"),
         F.col("rule_id").cast("long"), "first_shape", "second_shape", F.col("effective_seq").cast("long"),
@@ -176,11 +178,63 @@ def rule_pairs_stream(items: DataFrame, rules: DataFrame, buckets: int = 64) ->
         if out:
             yield pd.DataFrame.from_records(out, columns=["rule_id", "color", "first_seq", "second_seq"])
 
-    return tagged_items.unionByName(tagged_rules).groupBy("bucket").applyInPandasWithState(
+    return tagged_items.unionByName(tagged_rules).groupBy("bucket", "part").applyInPandasWithState(
         run, "rule_id long, color string, first_seq long, second_seq long", "state string",
         "append", GroupStateTimeout.NoTimeout,
     )
 
+
+def left_join_changelog_stream(facts: DataFrame, dims: DataFrame, key: str, fact_ts: str, dim_ts: str,
+                               fact_cols: Sequence[str], dim_cols: Sequence[str], buckets: int = 64) -> DataFrame:
+    """The change log of ``operators.joins.left_join_changelog`` over two streams.
+
+    Spark's stream-stream join finds the pairs; any fact may still meet a
+    later dimension row, so it keeps all rows. Facts padded with nulls come
+    from state per key: the first arrival of a dimension row and, until then,
+    the facts that wait for it. The facts of a key are spread over ``buckets``
+    groups, and every dimension row reaches all of them. The log equals that
+    of the batch form as long as no dimension row comes in a later micro-batch
+    than a fact that arrived after it.
+    """
+    ship_package(facts.sparkSession)
+    as_json = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    waiting_facts = facts.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.pmod(F.xxhash64(*fact_cols), F.lit(buckets)).cast("int").alias("bucket"),
+        F.unix_micros(fact_ts).alias("us"), F.to_json(F.struct(*fact_cols), as_json).alias("fact"),
+    )
+    arrivals = dims.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
+        F.unix_micros(dim_ts).alias("us"), F.lit(None).cast("string").alias("fact"),
+    )
+
+    def run(group, batches, state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        first, waiting = state.get if state.exists else (None, [])
+        is_fact = pdf["fact"].notna()
+        if first is None and not is_fact.all():
+            first = int(pdf.loc[~is_fact, "us"].min())
+        padded = pdf[is_fact] if first is None else pdf[is_fact & (pdf["us"] < first)]
+        if len(padded):
+            yield pd.DataFrame({"is_add": True, "us": padded["us"], "fact": padded["fact"]})
+        waiting = [*waiting, *padded["fact"]]
+        if first is not None and waiting:
+            yield pd.DataFrame({"is_add": False, "us": first, "fact": waiting})
+            waiting = []
+        state.update((first, waiting))
+
+    changes = waiting_facts.unionByName(arrivals).groupBy("key", "bucket").applyInPandasWithState(
+        run, "is_add boolean, us long, fact string", "first_us long, waiting array<string>", "append", GroupStateTimeout.NoTimeout
+    )
+    nulls = [F.lit(None).cast(dims.schema[c].dataType).alias(c) for c in dim_cols]
+    fact = F.from_json("fact", facts.select(*fact_cols).schema, as_json)
+    padded_rows = changes.select("is_add", F.timestamp_micros("us").alias("change_ts"), fact.alias("fact")).select(
+        "is_add", "change_ts", *[F.col("fact")[c].alias(c) for c in fact_cols], *nulls
+    )
+    without_key = facts.where(F.col(key).isNull()).select(F.lit(True).alias("is_add"), F.col(fact_ts).alias("change_ts"), *fact_cols, *nulls)
+    pairs = changelog_pairs(facts, dims, key, fact_ts, dim_ts, fact_cols, dim_cols)
+    return pairs.unionByName(padded_rows).unionByName(without_key)
+
+
 def silence_alerts_stream(readings: DataFrame, timeout_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Alerts for sensors that have sent nothing for ``timeout_seconds``, over readings in order of arrival.
 

@@ -330,6 +330,8 @@ def keyed_process_stream(
     handler: KeyedHandler,
     output_schema: str,
     clock: Column | None = None,
+    event_time: str | None = None,
+    delay: str = "1 second",
 ) -> DataFrame:
     """The streaming form of ``keyed_process``.
 
@@ -338,10 +340,17 @@ def keyed_process_stream(
     restarts with the query checkpoint.
     Within a micro-batch a key's rows are sorted by ``order``; across
     batches the stream's own order holds.
+
+    With the timestamp column ``event_time``, ``_clock`` is its value in
+    microseconds, and a timer also fires once the records of other keys have
+    moved the stream ``delay`` past it. Records older than that are dropped.
+    Without it, a timer waits for the next record of its key.
     """
     ship_package(df.sparkSession)
     key, order = list(key), list(order)
     names = _field_names(output_schema)
+    if event_time is not None:
+        df, clock = df.withWatermark(event_time, delay), F.unix_micros(event_time)
     if clock is not None:
         df = df.withColumn(CLOCK, clock)
 
@@ -351,12 +360,19 @@ def keyed_process_stream(
         else:
             st, timers = handler.initial_state(), []
         ctx = KeyedContext(key=k, timers=timers)
-        rows_in = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        out = _run_handler(handler, _records(rows_in), st, ctx)
+        if state.hasTimedOut:
+            out = _fire(handler, st, ctx, state.getCurrentWatermarkMs() * 1000)
+        else:
+            rows_in = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+            out = _run_handler(handler, _records(rows_in), st, ctx)
         state.update((pickle.dumps((st, ctx.timers)),))
+        if event_time is not None and ctx.timers:
+            # Spark's timers count in milliseconds and must lie ahead of the watermark.
+            state.setTimeoutTimestamp(max(-(-min(ctx.timers) // 1000), state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame.from_records(out, columns=names)
 
     return df.groupBy(*key).applyInPandasWithState(
-        run, output_schema, "state binary", "append", GroupStateTimeout.NoTimeout
+        run, output_schema, "state binary", "append",
+        GroupStateTimeout.NoTimeout if event_time is None else GroupStateTimeout.EventTimeTimeout,
     )

@@ -31,7 +31,7 @@ MIN_COUNT = 100
 TOP = 2000
 UNKNOWN = "und"
 # One window of words in this many triggers a cut.
-TRIGGER_PERIOD = 16
+TRIGGER_PERIOD = 64
 BITMAP_BITS = 1 << 26
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -14,23 +14,23 @@ JVM, and none gathers a table, a group or a partition on the driver.
 * ``window_aggregate``: a mergeable aggregate (create, add, merge, result);
   accumulators are built per input partition and window, then merged per
   window, the map-side combine of a built-in aggregate.
-* ``keyed_process``: ordered per-key logic with state and timers, over a
-  table (grouped, sorted batches) or over a stream (``applyInPandasWithState``).
+
+Ordered per-key logic with state and timers runs over streams; see
+``eventide.streaming.keyed``.
 """
 
 from __future__ import annotations
 
 import functools
 import pickle
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DataType, StructType
 
 from eventide.session import ship_package
@@ -159,14 +159,20 @@ def window_aggregate(
     agg: Aggregate,
     result_schema: str,
     group_cols: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``agg`` over each group of ``(window_col, *group_cols)``.
 
-    Step one folds rows into one accumulator per group within each input
+    Step one folds rows into one accumulator per group within each
     partition, streaming over Arrow batches. Step two merges the partials of
     each group after a shuffle; a group receives at most one partial per
-    input partition, so a hot window never gathers its rows in one task.
+    partition, so a hot window never gathers its rows in one task.
     Output: the group columns, then the fields of ``result_schema``.
+
+    With ``order``, rows are added and partials merged in the order of these
+    columns: partitions then hold successive ranges of the groups' rows, and a
+    hot group is spread over several. Without it, rows and partials come in
+    any order, so the aggregate must not depend on it.
     """
     ship_package(df.sparkSession)
     keys = [window_col, *group_cols]
@@ -181,198 +187,18 @@ def window_aggregate(
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, record)
         if accs:
-            rows = [(*k, pickle.dumps(v)) for k, v in accs.items()]
-            yield pd.DataFrame.from_records(rows, columns=[*keys, "_acc"])
+            at = TaskContext.get().partitionId()
+            rows = [(*k, at, pickle.dumps(v)) for k, v in accs.items()]
+            yield pd.DataFrame.from_records(rows, columns=[*keys, "_at", "_acc"])
 
-    partials = df.mapInPandas(fold, f"{key_ddl}, _acc binary")
+    if order:
+        df = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    partials = df.mapInPandas(fold, f"{key_ddl}, _at int, _acc binary")
     out_names = _field_names(result_schema)
 
     def merge(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        accs = [pickle.loads(b) for b in pdf["_acc"]]
+        accs = [pickle.loads(b) for b in pdf.sort_values("_at")["_acc"]]
         total = functools.reduce(agg.merge, accs)
         return pd.DataFrame.from_records([(*key, *agg.result(total))], columns=[*keys, *out_names])
 
     return partials.groupBy(*keys).applyInPandas(merge, f"{key_ddl}, {result_schema}")
-
-
-# Column holding each record's clock value for keyed handlers.
-CLOCK = "_clock"
-# Hash bucket of the key that groups keys for one Python call.
-_BUCKET = "_key_bucket"
-
-
-@dataclass
-class KeyedContext:
-    """What a keyed handler sees besides the record: its key and timers."""
-
-    key: tuple
-    timers: list[int] = field(default_factory=list)
-
-    def register_timer(self, at: int) -> None:
-        """Ask for ``on_timer`` once the handler's clock reaches ``at``."""
-        self.timers.append(int(at))
-
-    def delete_timer(self, at: int) -> None:
-        self.timers = [t for t in self.timers if t != int(at)]
-
-
-class KeyedHandler:
-    """Base class for ordered per-key logic.
-
-    Subclasses override ``process`` (one record, as a dict, with the key's
-    state dict) and optionally ``on_timer``. Both return output tuples.
-    ``clock(record)`` gives the record's time as an integer in the handler's
-    own unit; timers due at or before a record's time fire before it. By
-    default it reads ``_clock``, the column that ``keyed_process`` computes
-    from its ``clock`` expression in the JVM.
-    """
-
-    def initial_state(self) -> dict[str, Any]:
-        return {}
-
-    def clock(self, record: dict[str, Any]) -> int:
-        return int(record[CLOCK])
-
-    def process(self, record: dict[str, Any], state: dict[str, Any], ctx: KeyedContext) -> Iterable[tuple]:
-        raise NotImplementedError
-
-    def on_timer(self, at: int, state: dict[str, Any], ctx: KeyedContext) -> Iterable[tuple]:
-        return ()
-
-
-def _records(batch: pd.DataFrame) -> list[dict[str, Any]]:
-    """Rows of a batch as dicts, built from whole columns (faster than per-row access)."""
-    names = list(batch.columns)
-    columns = [batch[c].tolist() for c in names]
-    return [dict(zip(names, row)) for row in zip(*columns)]
-
-
-def _fire(handler: KeyedHandler, state: dict[str, Any], ctx: KeyedContext, until: int | None = None) -> list[tuple]:
-    """Fire pending timers in order, those set meanwhile too; ``until`` is the clock, or None once it has run out."""
-    out: list[tuple] = []
-    while ctx.timers and (until is None or min(ctx.timers) <= until):
-        at = min(ctx.timers)
-        ctx.delete_timer(at)
-        out.extend(handler.on_timer(at, state, ctx))
-    return out
-
-
-def _run_handler(handler: KeyedHandler, records: Iterable[dict[str, Any]], state: dict[str, Any],
-                 ctx: KeyedContext) -> list[tuple]:
-    out: list[tuple] = []
-    for record in records:
-        if ctx.timers:
-            out.extend(_fire(handler, state, ctx, handler.clock(record)))
-        out.extend(handler.process(record, state, ctx))
-    return out
-
-
-def keyed_process(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    handler: KeyedHandler,
-    output_schema: str,
-    clock: Column | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Run ``handler`` over each key's records of a table, in ``order``.
-
-    Keys are hashed into ``buckets`` groups (default: the shuffle partition
-    count); rows are partitioned by bucket and sorted by ``(bucket, key,
-    order)``, so each group reaches Python as a stream of Arrow batches in
-    which one key's records follow each other in order. The handler's state
-    starts fresh at every new key, and timers still pending after a key's last
-    record fire then. Memory stays bounded however large a key
-    is, and the per-group call overhead is paid per bucket, not per key. A
-    key's records are processed by one task, in sequence: that is what
-    ordered per-key state means. Batches that arrive out of order fail the
-    job. ``clock``, if given, is evaluated natively into the ``_clock``
-    column that ``KeyedHandler.clock`` reads by default.
-    """
-    ship_package(df.sparkSession)
-    key, order = list(key), list(order)
-    names = _field_names(output_schema)
-    if clock is not None:
-        df = df.withColumn(CLOCK, clock)
-    n = int(buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(n))
-    rows = df.withColumn(_BUCKET, bucket)
-
-    def run(_: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, ctx, last = None, None, None, None
-        for batch in batches:
-            out: list[tuple] = []
-            for record in _records(batch.drop(columns=[_BUCKET])):
-                k = tuple(None if pd.isna(record[c]) else record[c] for c in key)
-                pos = tuple(record[c] for c in order)
-                if k != current:
-                    out.extend(_fire(handler, state, ctx) if ctx else ())
-                    current, state, ctx, last = k, handler.initial_state(), KeyedContext(key=k), None
-                elif pos < last:
-                    raise RuntimeError(f"records of key {k} arrived out of order")
-                last = pos
-                out.extend(_run_handler(handler, (record,), state, ctx))
-            if out:
-                yield pd.DataFrame.from_records(out, columns=names)
-        rest = _fire(handler, state, ctx) if ctx else ()
-        if rest:
-            yield pd.DataFrame.from_records(rest, columns=names)
-
-    ordered_rows = rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *key, *order)
-    return ordered_rows.groupBy(_BUCKET).applyInPandas(run, output_schema)
-
-
-def keyed_process_stream(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    handler: KeyedHandler,
-    output_schema: str,
-    clock: Column | None = None,
-    event_time: str | None = None,
-    delay: str = "1 second",
-) -> DataFrame:
-    """The streaming form of ``keyed_process``.
-
-    State (the handler's dict and pending timers) is kept per key in the
-    state store, pickled so that its values keep their types, and survives
-    restarts with the query checkpoint.
-    Within a micro-batch a key's rows are sorted by ``order``; across
-    batches the stream's own order holds.
-
-    With the timestamp column ``event_time``, ``_clock`` is its value in
-    microseconds, and a timer also fires once the records of other keys have
-    moved the stream ``delay`` past it. Records older than that are dropped.
-    Without it, a timer waits for the next record of its key.
-    """
-    ship_package(df.sparkSession)
-    key, order = list(key), list(order)
-    names = _field_names(output_schema)
-    if event_time is not None:
-        df, clock = df.withWatermark(event_time, delay), F.unix_micros(event_time)
-    if clock is not None:
-        df = df.withColumn(CLOCK, clock)
-
-    def run(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            st, timers = pickle.loads(state.get[0])
-        else:
-            st, timers = handler.initial_state(), []
-        ctx = KeyedContext(key=k, timers=timers)
-        if state.hasTimedOut:
-            out = _fire(handler, st, ctx, state.getCurrentWatermarkMs() * 1000)
-        else:
-            rows_in = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-            out = _run_handler(handler, _records(rows_in), st, ctx)
-        state.update((pickle.dumps((st, ctx.timers)),))
-        if event_time is not None and ctx.timers:
-            # Spark's timers count in milliseconds and must lie ahead of the watermark.
-            state.setTimeoutTimestamp(max(-(-min(ctx.timers) // 1000), state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame.from_records(out, columns=names)
-
-    return df.groupBy(*key).applyInPandasWithState(
-        run, output_schema, "state binary", "append",
-        GroupStateTimeout.NoTimeout if event_time is None else GroupStateTimeout.EventTimeTimeout,
-    )

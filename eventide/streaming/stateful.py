@@ -1,4 +1,4 @@
-"""Per-key state for streams, with ``applyInPandasWithState``.
+"""Per-key state for streams.
 
 Each handler receives one key's rows of a micro-batch, sorts them by the
 stream's order (rows of one batch arrive in no particular order), works on
@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.operators.joins import changelog_pairs
@@ -24,6 +25,7 @@ from eventide.operators.patterns import LARGE_AMOUNT, SMALL_AMOUNT
 from eventide.plans.payments import cents
 from eventide.plans.sensors import SILENCE_SECONDS
 from eventide.session import ship_package
+from eventide.streaming.keyed import use_processor_state
 
 
 def _batch(batches: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
@@ -39,43 +41,53 @@ def small_then_large_stream(
     timeout_ms: int | None = None,
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
+    buckets: int = 512,
 ) -> DataFrame:
     """Alerts of the small-then-large rule over a transaction stream.
 
-    State per account is the last arrival's "small" flag and clock
-    (``arrival_ts``). An account whose last arrival was not small needs no
-    state, so its state is removed; only accounts with a pending small
-    amount are kept. Output: id, txn_id, arrival_ts, amount.
+    Accounts are hashed into ``buckets``, and one Python call handles all
+    accounts of a bucket. Its state lists the accounts whose last arrival was
+    small, with the time of that arrival (``arrival_ts``); other accounts need
+    none. Payments without an account raise no alert. Output: id, txn_id,
+    arrival_ts, amount.
     """
     ship_package(txns.sparkSession)
     timeout_us = None if timeout_ms is None else int(timeout_ms) * 1000
 
     def run(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _batch(batches, ["arrival_ts", "txn_id"])
+        pdf = _batch(batches, ["account_id", "arrival_ts", "txn_id"])
+        account, clock = pdf["account_id"].to_numpy(), _micros(pdf["arrival_ts"])
         amount = pdf["amount"].astype("float64").to_numpy()
-        clock = _micros(pdf["arrival_ts"])
         is_small = np.nan_to_num(amount, nan=np.inf) < small
         is_large = np.nan_to_num(amount, nan=-np.inf) > large
-        prev_small = np.empty(len(pdf), dtype=bool)
-        prev_clock = np.empty(len(pdf), dtype="int64")
-        prev_small[1:], prev_clock[1:] = is_small[:-1], clock[:-1]
-        if state.exists:
-            prev_small[0], prev_clock[0] = True, state.get[0]
+        first = np.append(True, account[1:] != account[:-1])
+        last = np.append(first[1:], True)
+        prev_small = np.append(False, is_small[:-1])
+        prev_clock = np.append(0, clock[:-1])
+        # Each account's first row follows what the state knows of that account.
+        pending, since = (np.array(v, "int64") for v in (state.get if state.exists else ([], [])))
+        if len(pending):
+            at = np.minimum(np.searchsorted(pending, account[first]), len(pending) - 1)
+            prev_small[first], prev_clock[first] = pending[at] == account[first], since[at]
         else:
-            prev_small[0], prev_clock[0] = False, 0
+            prev_small[first] = False
         hit = is_large & prev_small
         if timeout_us is not None:
             hit &= (clock - prev_clock) < timeout_us
-        if is_small[-1]:
-            state.update((int(clock[-1]),))
-        else:
+        quiet = ~np.isin(pending, account)
+        pending = np.append(pending[quiet], account[last & is_small])
+        since = np.append(since[quiet], clock[last & is_small])
+        if len(pending):
+            order = np.argsort(pending)
+            state.update((pending[order].tolist(), since[order].tolist()))
+        elif state.exists:
             state.remove()
-        out = pdf.loc[hit, ["account_id", "txn_id", "arrival_ts", "amount"]].rename(columns={"account_id": "id"})
-        if len(out):
-            yield out
+        if hit.any():
+            yield pdf.loc[hit, ["account_id", "txn_id", "arrival_ts", "amount"]].rename(columns={"account_id": "id"})
 
-    return txns.groupBy("account_id").applyInPandasWithState(
-        run, "id long, txn_id long, arrival_ts timestamp, amount double", "last_small_clock long",
+    known = txns.where(F.col("account_id").isNotNull()).withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
+    return known.groupBy("bucket").applyInPandasWithState(
+        run, "id long, txn_id long, arrival_ts timestamp, amount double", "pending array<long>, since array<long>",
         "append", GroupStateTimeout.NoTimeout,
     )
 
@@ -127,60 +139,77 @@ def count_window_average_stream(txns: DataFrame, size: int = 2) -> DataFrame:
     )
 
 
+class _RulePairs(StatefulProcessor):
+    """Matches items by the rules of one part; state is one entry per rule and one per (colour, rule) buffer."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.rules = handle.getMapState("rules", "rule_id long", "first_shape string, second_shape string, effective_seq long")
+        self.buffers = handle.getMapState("buffers", "color string, rule_id long", "seqs array<long>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        for r in pdf[pdf["kind"] == "rule"].itertuples(index=False):
+            if not self.rules.containsKey((r.rule_id,)):
+                self.rules.updateValue((r.rule_id,), (r.first_shape, r.second_shape, r.effective_seq))
+        items = pdf[pdf["kind"] == "item"].sort_values("seq", kind="stable")
+        if items.empty:
+            return
+        by_shape: dict[str, list[tuple]] = {}
+        for (rule_id,), (first, second, after) in list(self.rules.iterator()):
+            for shape in {first, second}:
+                by_shape.setdefault(shape, []).append((rule_id, shape == second, shape == first, after))
+        touched: dict[tuple[str, int], list[int]] = {}
+        out = []
+        for seq, color, shape in zip(items["seq"].tolist(), items["color"], items["shape"]):
+            for rule_id, closes, opens, after in by_shape.get(shape, ()):
+                if seq <= after:
+                    continue
+                at = (color, rule_id)
+                if at not in touched:
+                    touched[at] = list(self.buffers.getValue(at)[0]) if self.buffers.containsKey(at) else []
+                if closes:
+                    out.extend((rule_id, color, first, seq) for first in touched[at])
+                    touched[at] = []
+                if opens:
+                    touched[at].append(seq)
+        for at, seqs in touched.items():
+            self.buffers.updateValue(at, (seqs,))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=["rule_id", "color", "first_seq", "second_seq"])
+
+    def close(self) -> None:
+        pass
+
+
 def rule_pairs_stream(items: DataFrame, rules: DataFrame, buckets: int = 64, rule_buckets: int = 8) -> DataFrame:
     """Shape-rule matching where rules arrive as a second stream.
 
     State is split by colour into ``buckets`` and by rule into
     ``rule_buckets``, so the rules share the work on a colour that most items
     have. An item goes to all parts of its colour's bucket, a rule to its part
-    of every bucket; each part holds its rules seen so far and a buffer per
-    (colour, rule). A rule covers items with ``seq``
+    of every bucket. A micro-batch reads and rewrites only the buffers of
+    colours and rules that its items touch. A rule covers items with ``seq``
     above its ``effective_seq``; results are exact when a rule arrives no
     later than the first item it covers. Output: rule_id, color, first_seq,
     second_seq.
     """
     ship_package(items.sparkSession)
+    use_processor_state(items.sparkSession)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # Numbers that do not apply are 0, as pandas would turn columns with nulls into floating point.
+    none, zero = F.lit(None).cast("string"), F.lit(0).cast("long")
     tagged_items = items.select(
         F.pmod(F.hash("color"), F.lit(buckets)).alias("bucket"), every(rule_buckets).alias("part"), F.lit("item").alias("kind"),
-        F.col("seq"), F.col("color"), F.col("shape"),
-        F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("string").alias("first_shape"),
-        F.lit(None).cast("string").alias("second_shape"), F.lit(None).cast("long").alias("effective_seq"),
+        F.col("seq").cast("long").alias("seq"), "color", "shape",
+        zero.alias("rule_id"), none.alias("first_shape"), none.alias("second_shape"), zero.alias("effective_seq"),
     )
     tagged_rules = rules.select(
         every(buckets).alias("bucket"), F.pmod(F.hash(F.col("rule_id").cast("long")), F.lit(rule_buckets)).alias("part"),
-        F.lit("rule").alias("kind"),
-        F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("color"),
-        F.lit(None).cast("string").alias("shape"),
-        F.col("rule_id").cast("long"), "first_shape", "second_shape", F.col("effective_seq").cast("long"),
+        F.lit("rule").alias("kind"), zero.alias("seq"), none.alias("color"), none.alias("shape"),
+        F.col("rule_id").cast("long").alias("rule_id"), "first_shape", "second_shape", F.col("effective_seq").cast("long").alias("effective_seq"),
     )
-
-    def run(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        saved = json.loads(state.get[0]) if state.exists else {"rules": {}, "buffers": {}}
-        rules_now, buffers = saved["rules"], saved["buffers"]
-        for r in pdf[pdf["kind"] == "rule"].itertuples(index=False):
-            rules_now.setdefault(str(int(r.rule_id)), [r.first_shape, r.second_shape, int(r.effective_seq)])
-        out = []
-        items_now = pdf[pdf["kind"] == "item"].sort_values("seq", kind="stable")
-        for it in items_now.itertuples(index=False):
-            seq = int(it.seq)
-            for rule_id, (a, b, eff) in rules_now.items():
-                if seq <= eff:
-                    continue
-                buf = buffers.setdefault(f"{it.color}\u0000{rule_id}", [])
-                if it.shape == b:
-                    out.extend((int(rule_id), it.color, first, seq) for first in buf)
-                    buf.clear()
-                if it.shape == a:
-                    buf.append(seq)
-        state.update((json.dumps({"rules": rules_now, "buffers": buffers}),))
-        if out:
-            yield pd.DataFrame.from_records(out, columns=["rule_id", "color", "first_seq", "second_seq"])
-
-    return tagged_items.unionByName(tagged_rules).groupBy("bucket", "part").applyInPandasWithState(
-        run, "rule_id long, color string, first_seq long, second_seq long", "state string",
-        "append", GroupStateTimeout.NoTimeout,
+    return tagged_items.unionByName(tagged_rules).groupBy("bucket", "part").transformWithStateInPandas(
+        _RulePairs(), "rule_id long, color string, first_seq long, second_seq long", "append", "none"
     )
 
 

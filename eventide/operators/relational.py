@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,3 +49,23 @@ def iterate_until(
         if looping.isEmpty():
             return done
     raise RuntimeError(f"rows still looping after {max_iterations} rounds")
+
+
+def iterate_values(values: DataFrame, step: str, stop: str, max_steps: int = 10_000) -> DataFrame:
+    """Apply ``step`` to every distinct ``value`` again and again until ``stop`` holds, as one recursive query.
+
+    Both are SQL expressions over ``value``; the step comes before the test, so
+    every value takes at least one. A null result stops too. Equal values take
+    the same way, so each is followed once. Returns ``start_value, steps,
+    result``; fails when a value is still looping after ``max_steps``. For
+    steps that SQL cannot express, see ``iterate_until``.
+    """
+    spark, view = values.sparkSession, f"values_{uuid.uuid4().hex}"
+    values.where("value IS NOT NULL").select("value").distinct().createOrReplaceTempView(view)
+    return spark.sql(f"""
+        WITH RECURSIVE loop(start_value, steps, value) MAX RECURSION LEVEL {int(max_steps)} AS (
+            SELECT value, 1L, {step} FROM {view}
+            UNION ALL
+            SELECT start_value, steps + 1, {step} FROM loop WHERE NOT coalesce({stop}, true))
+        SELECT start_value, steps, value AS result FROM loop WHERE coalesce({stop}, true)
+    """)

@@ -72,20 +72,34 @@ def heavy_senders_daily(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def backup_candidates(decoded: DataFrame, delay_ms: int = BACKUP_DELAY_MS) -> DataFrame:
-    """Decoded messages with a send time that a daily window still accepts.
+def timed_messages(decoded: DataFrame, delay_ms: int = BACKUP_DELAY_MS, seen_us: int | None = None) -> DataFrame:
+    """Decoded messages with a send time, their day (``window_start``) and whether they come too ``late`` for its backup.
 
     Event time is ``sent_at`` read as UTC and truncated to the second. The
-    watermark before a record is the largest event time among earlier kept
-    records minus ``delay_ms``; a record whose day window had closed by then
-    is dropped as late. The decoded records and the result are checkpointed
-    (when a checkpoint folder is set), since both feed two-branch scans.
+    watermark before a record is the largest event time among earlier records
+    minus ``delay_ms``; a record is late if its day had closed by then. With
+    ``seen_us``, the largest event time of records read before these, the
+    answer is the same however a stream is cut. The decoded records and the
+    result are checkpointed (when a checkpoint folder is set), since both feed
+    two-branch scans.
     """
     kept = msg.decoded_only(decoded).where(F.col("sent_at").isNotNull())
     ev = materialize(kept.withColumn("_event_ts", local_as_utc("sent_at", truncate_to_second=True)))
     wm = with_watermark_before(ev, "_event_ts", arrival_order(), delay_ms=delay_ms)
-    on_time = wm.where(~closed_before(tumbling_end("_event_ts", DAY_SECONDS)))
-    return materialize(on_time.withColumn("window_start", window_start("_event_ts", DAY_SECONDS)))
+    if seen_us is not None:
+        wm = wm.withColumn("watermark", F.greatest("watermark", F.timestamp_micros(F.lit(seen_us - delay_ms * 1000))))
+    late = closed_before(tumbling_end("_event_ts", DAY_SECONDS))
+    return materialize(wm.select("*", late.alias("late"), window_start("_event_ts", DAY_SECONDS).alias("window_start")))
+
+
+def backup_candidates(decoded: DataFrame, delay_ms: int = BACKUP_DELAY_MS) -> DataFrame:
+    """The messages that their day's backup still accepts."""
+    return timed_messages(decoded, delay_ms).where(~F.col("late"))
+
+
+def late_messages(timed: DataFrame) -> DataFrame:
+    """The messages that no daily backup holds, as they came too late."""
+    return timed.where("late").select("partition", "offset", utc_date("_event_ts").alias("day"), "sender", "recipient", "sent_at", "message")
 
 
 def backup_quarantine(decoded: DataFrame) -> DataFrame:
@@ -120,9 +134,13 @@ def daily_backup_parts(decoded: DataFrame, max_messages: int = 10_000) -> DataFr
     Messages are numbered within their day in arrival order with a scan
     bucketed by arrival minute, so no task holds a whole day.
     """
-    c = backup_candidates(decoded)
+    return cut_into_parts(backup_candidates(decoded), max_messages)
+
+
+def cut_into_parts(timed: DataFrame, max_messages: int) -> DataFrame:
+    """The messages of each day in numbered parts of at most ``max_messages``, in order of arrival."""
     numbered = ordered.row_numbers(
-        c, ["window_start"], arrival_order(), ordered.time_bucket("timestamp", ordered.FINE_BUCKET_SECONDS), "_n"
+        timed, ["window_start"], arrival_order(), ordered.time_bucket("timestamp", ordered.FINE_BUCKET_SECONDS), "_n"
     )
     parts = numbered.withColumn("part_no", (F.floor((F.col("_n") - 1) / max_messages) + 1).cast("int"))
     return parts.groupBy("window_start", "part_no").agg(

@@ -208,33 +208,58 @@ def tumbling_max(
     )
 
 
-def velocity_features(txns: DataFrame, span_seconds: int = 86_400) -> DataFrame:
+def velocity_features(txns: DataFrame, span_seconds: int = 86_400, slots: int = 96) -> DataFrame:
     """For each transaction, its account's transactions in the ``span_seconds`` before it arrived: count and total.
 
     One arriving exactly the span earlier counts, one arriving at the same
     instant does not. Copies count once; null and NaN amounts count but add
-    nothing. Both numbers are differences of two running sums, read just
-    before the arrival and just before the span's start, so the work does not
-    grow with the number of transactions inside the span.
+    nothing. The span is cut into ``slots``: those it covers whole are summed
+    per account and slot, and the two at its ends are read from running sums,
+    forwards in the last slot and backwards in the first. Amounts are only ever
+    added, so tiny, huge and infinite ones keep their effect.
     """
+    width = span_seconds * 1_000_000 // slots
     once = distinct_transactions(txns).select(
-        "txn_id", "account_id", F.unix_micros("arrival_ts").alias("us"), valid_amount().cast("decimal(26,6)").alias("amount")
+        "txn_id", "account_id", F.unix_micros("arrival_ts").alias("us"), F.coalesce(valid_amount(), F.lit(0.0)).alias("amount")
     )
-    # Readings come before the transactions of the same instant.
-    event = lambda shift, kind: F.struct(F.timestamp_micros(F.col("us") - shift).alias("at"), F.lit(kind).alias("kind"))
-    events = once.withColumn("e", F.explode(F.array(event(span_seconds * 1_000_000, 0), event(0, 1), event(0, 2))))
-    arrives = F.col("e.kind") == 2
-    events = materialize(events.select(
-        "txn_id", "account_id", "e.at", "e.kind", arrives.cast("long").alias("one"), F.when(arrives, F.col("amount")).alias("amount")
-    ))
-    bucket = ordered.load_time_bucket(events, "account_id", "at")
-    order = ["at", "kind", "txn_id"]
-    counted = materialize(ordered.running_sum(events, ["account_id"], order, bucket, "one", "count"))
-    summed = ordered.running_sum(counted, ["account_id"], order, bucket, "amount", "total")
-    within = lambda c: F.sum(F.when(F.col("kind") == 1, F.col(c)).when(F.col("kind") == 0, -F.col(c)))
-    return summed.where("kind < 2").groupBy("txn_id", "account_id").agg(
-        within("count").alias("prior_txns"), within("total").cast("double").alias("prior_total")
+    event = lambda shift, one: F.struct((F.col("us") - shift).alias("us"), F.lit(one).alias("one"))
+    events = once.withColumn("e", F.explode(F.array(event(0, 1), event(span_seconds * 1_000_000, 0)))).select(
+        "txn_id", "account_id", "e.us", "e.one", F.when(F.col("e.one") == 1, F.col("amount")).alias("amount"),
+        F.floor(F.col("e.us") / width).alias("slot"),
     )
+    in_slot = Window.partitionBy("account_id", "slot")
+    earlier = in_slot.orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    later = in_slot.orderBy(-F.col("us")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = lambda c: F.when(F.col("one") == 1, F.sum(c).over(earlier)).otherwise(F.sum(c).over(later))
+    ends = events.select("txn_id", "account_id", "slot", "one", ends("one").alias("n"), ends("amount").alias("total"))
+    whole = Window.partitionBy("account_id").orderBy("slot").rangeBetween(1 - slots, -1)
+    between = events.groupBy("account_id", "slot").agg(F.sum("one").alias("n"), F.sum("amount").alias("total")).select(
+        "account_id", "slot", F.sum("n").over(whole).alias("n"), F.sum("total").over(whole).alias("total")
+    )
+    middle = ends.where("one = 1").select("txn_id", "account_id", "slot").join(materialize(between), ["account_id", "slot"])
+    parts = ends.select("txn_id", "account_id", "n", "total").unionByName(middle.select("txn_id", "account_id", "n", "total"))
+    return parts.groupBy("txn_id", "account_id").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("prior_txns"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("prior_total")
+    )
+
+
+def total_restatements(txns: DataFrame) -> DataFrame:
+    """Account totals reported at a day's close that late transactions changed.
+
+    A day's report holds what arrived before the midnight (UTC) that ends it.
+    One row per account and day with a late transaction: the reported and the
+    final number and total. Copies count once; null and NaN amounts count as
+    transactions but add nothing.
+    """
+    event_time = from_epoch_millis("event_time_ms")
+    midnight = F.floor(F.unix_micros(event_time) / 86_400_000_000) * 86_400_000_000 + 86_400_000_000
+    on_time = F.unix_micros("arrival_ts") < midnight
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0.0))
+    days = distinct_transactions(txns).groupBy("account_id", utc_date(event_time).alias("day")).agg(
+        F.count_if(on_time).alias("reported_txns"), total(F.when(on_time, valid_amount())).alias("reported_total"),
+        F.count("*").alias("final_txns"), total(valid_amount()).alias("final_total"),
+    )
+    return days.where("final_txns > reported_txns")
 
 
 def arrival_sessions(txns: DataFrame, gap_ms: int = 60_000) -> DataFrame:
@@ -325,6 +350,10 @@ def account_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
     return velocity_features(transactions(spark, folder))
 
 
+def daily_total_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return total_restatements(transactions(spark, folder))
+
+
 def account_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_sessions(transactions(spark, folder))
 
@@ -443,7 +472,7 @@ SELECT make_timestamptz(ws * 1000) AS window_start, txn_id, account_id, amount F
 VELOCITY_SQL = """
 WITH d AS (SELECT DISTINCT ON (txn_id) txn_id, account_id, epoch_us(arrival_ts) AS us, amount FROM transactions)
 SELECT txn_id, account_id, count(*) OVER w AS prior_txns,
-       CAST(coalesce(sum(CASE WHEN NOT isnan(amount) THEN CAST(amount AS DECIMAL(26, 6)) END) OVER w, 0) AS DOUBLE) AS prior_total
+       coalesce(sum(CASE WHEN NOT isnan(amount) THEN amount END) OVER w, 0.0) AS prior_total
 FROM d WINDOW w AS (PARTITION BY account_id ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING)
 """
 
@@ -454,3 +483,12 @@ s AS (SELECT *, sum(opens) OVER (PARTITION BY account_id ORDER BY us, opens DESC
 SELECT account_id, make_timestamptz(min(us)) AS session_start, make_timestamptz(max(us) + 59999000) AS session_rowtime, count(*) AS txns
 FROM s GROUP BY account_id, session
 """
+
+RESTATEMENTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (txn_id) account_id, event_time_ms // 86400000 AS day, epoch_us(arrival_ts) // 86400000000 AS arrived,
+                  CASE WHEN NOT isnan(amount) THEN amount END AS amount FROM transactions)
+SELECT account_id, DATE '1970-01-01' + CAST(day AS INTEGER) AS day,
+       count(*) FILTER (WHERE arrived <= day) AS reported_txns, coalesce(sum(amount) FILTER (WHERE arrived <= day), 0.0) AS reported_total,
+       count(*) AS final_txns, coalesce(sum(amount), 0.0) AS final_total
+FROM d GROUP BY ALL HAVING final_txns > reported_txns
+"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
 from eventide.operators import ordered
 from eventide.operators.joins import left_join_changelog
+from eventide.session import materialize
 from eventide.sources.files import read_csv_lenient
 from eventide.sources.tables import read_table
 
@@ -74,6 +75,32 @@ def silences(readings: DataFrame, timeout_seconds: int = SILENCE_SECONDS) -> Dat
     return following.where(silent).select("sensor_id", F.col("arrival_ts").alias("last_arrival_ts"), deadline.alias("alert_ts"))
 
 
+def outliers(readings: DataFrame, history: int = 20, limit: float = 10.0, block: int = 10_000) -> DataFrame:
+    """Readings further from the median of their sensor's last ``history`` ones than ``limit`` times the median distance.
+
+    Readings are taken in order of arrival; copies count once, and null, NaN
+    and infinite values are left out. A sensor's first ``history`` readings
+    raise no alert. Readings are cut into blocks of their sensor, each with the
+    ``history`` readings before it, so a busy sensor is shared by many tasks.
+    """
+    value = F.col("reading_value")
+    usable = readings.dropDuplicates(["reading_id"]).where(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf")))
+    usable = materialize(usable.select("reading_id", "sensor_id", "arrival_ts", "reading_value"))
+    order = ["arrival_ts", "reading_id"]
+    numbered = ordered.row_numbers(usable, ["sensor_id"], order, ordered.load_time_bucket(usable, "sensor_id", "arrival_ts"), "n")
+    own, following = F.floor((F.col("n") - 1) / block), F.floor((F.col("n") - 1 + history) / block)
+    blocks = numbered.withColumn("block", F.explode(F.sequence(own, following)))
+    before = Window.partitionBy("sensor_id", "block").orderBy("n").rowsBetween(-history, -1)
+    low, high = (history - 1) // 2, history // 2
+    median = lambda values: (F.get(F.array_sort(values), F.lit(low)) + F.get(F.array_sort(values), F.lit(high))) / 2
+    seen = blocks.withColumn("last", F.collect_list("reading_value").over(before)).where((own == F.col("block")) & (F.col("n") > history))
+    seen = seen.withColumn("expected", median(F.col("last")))
+    seen = seen.withColumn("spread", median(F.transform("last", lambda v: F.abs(v - F.col("expected")))))
+    return seen.where(F.abs(value - F.col("expected")) > limit * F.col("spread")).select(
+        "reading_id", "sensor_id", "arrival_ts", "reading_value", "expected", "spread"
+    )
+
+
 # Jobs: (spark, folder) -> DataFrame.
 
 def sensor_item_enrichment_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +115,10 @@ def sensor_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return silences(read_table(spark, folder, "sensor_readings"))
 
 
+def sensor_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers(read_table(spark, folder, "sensor_readings"))
+
+
 # DuckDB statements stating what the jobs return.
 
 ENRICHMENT_SQL = """
@@ -121,3 +152,11 @@ n AS (SELECT *, lead(arrival_ts) OVER (PARTITION BY sensor_id ORDER BY arrival_t
 SELECT sensor_id, arrival_ts AS last_arrival_ts, arrival_ts + INTERVAL 6 HOUR AS alert_ts
 FROM n WHERE next_ts IS NULL OR next_ts >= arrival_ts + INTERVAL 6 HOUR
 """
+
+OUTLIERS_SQL = """
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM sensor_readings WHERE isfinite(reading_value)),
+h AS (SELECT *, list(reading_value) OVER (PARTITION BY sensor_id ORDER BY arrival_ts, reading_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS last FROM d),
+e AS (SELECT *, list_median(last) AS expected FROM h WHERE len(last) = 20),
+s AS (SELECT *, list_median(list_transform(last, lambda v: abs(v - expected))) AS spread FROM e)
+SELECT reading_id, sensor_id, arrival_ts, reading_value, expected, spread FROM s WHERE abs(reading_value - expected) > 10 * spread
+"""

@@ -8,7 +8,7 @@ says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_date, window_start
@@ -32,20 +32,57 @@ def hop_counts(spark: SparkSession, views: DataFrame, size_s: int = 10, slide_s:
 
     ``rowtime`` is the view's time attribute. A view counts in every window
     holding its rowtime except windows that had closed before it arrived.
+
+    Window k starts at k slides from the epoch. Views are counted once by the
+    first and last window they belong to, and these counts are then spread
+    over the windows, so long windows with short slides copy no rows.
     """
     timed_views(views).createOrReplaceTempView(view)
+    size, slide = int(size_s) * 1_000_000, int(slide_s) * 1_000_000
     return spark.sql(
         f"""
-        SELECT nation, w.start AS window_start, w.end AS window_end, count(*) AS views
-        FROM (SELECT nation, watermark,
-                     window(rowtime, '{int(size_s)} seconds', '{int(slide_s)} seconds') AS w
-              FROM {view})
-        WHERE watermark IS NULL OR unix_micros(w.end) - 1000 > unix_micros(watermark)
-        GROUP BY nation, w.start, w.end
+        WITH spans AS (
+            SELECT nation, floor(unix_micros(rowtime) / {slide}) AS last_k,
+                   greatest(floor((unix_micros(rowtime) - {size}) / {slide}),
+                            floor((unix_micros(watermark) + 1000 - {size}) / {slide})) + 1 AS first_k,
+                   count(*) AS views
+            FROM {view} WHERE rowtime IS NOT NULL GROUP BY 1, 2, 3),
+        hops AS (SELECT nation, views, explode(sequence(first_k, last_k)) AS k FROM spans WHERE first_k <= last_k)
+        SELECT nation, timestamp_micros(k * {slide}) AS window_start, timestamp_micros(k * {slide} + {size}) AS window_end,
+               sum(views) AS views
+        FROM hops GROUP BY nation, k
         """
     )
 
 
+def peak_hours(views: DataFrame, size_s: int = 3600, slide_s: int = 10) -> DataFrame:
+    """Each nation's busiest span of ``size_s`` seconds per UTC day of its start, to ``slide_s`` seconds.
+
+    Views are first counted per slide. The earliest of the busiest spans ends
+    with a slide that holds a view, or starts the day: otherwise a span that
+    starts one slide earlier would be as busy. So one running sum per slide
+    with a view is enough. ``size_s`` and a day must be multiples of ``slide_s``.
+    """
+    if size_s % slide_s or 86_400 % slide_s or size_s > 86_400:
+        raise ValueError("a span must be a multiple of the slide, and a day too")
+    slide, size, per_day = slide_s * 1_000_000, size_s // slide_s, 86_400 // slide_s
+    slides = views.dropDuplicates(["view_id"]).groupBy("nation", F.floor(F.unix_micros("rowtime") / slide).alias("at")).agg(F.count("*").alias("n"))
+    # A slide counts in spans that start on its own day and, early in the day, also on the day before.
+    day = lambda at: F.floor(at / per_day)
+    dated = slides.withColumn("day", F.explode(F.array_distinct(F.array(day(F.col("at")), day(F.col("at") - size + 1)))))
+    span = Window.partitionBy("nation", "day").orderBy("at").rangeBetween(1 - size, Window.currentRow)
+    ended = dated.withColumns({"start": F.col("at") - size + 1, "views": F.sum("n").over(span)}).where(day(F.col("start")) == F.col("day"))
+    midnight = F.col("day") * per_day
+    first = dated.where(F.col("at") < midnight + size).groupBy("nation", "day").agg(F.sum("n").alias("views")).withColumn("start", midnight)
+    best = ended.select("nation", "day", "start", "views").unionByName(first.select("nation", "day", "start", "views")).groupBy("nation", "day").agg(
+        F.max(F.struct("views", (-F.col("start")).alias("before"))).alias("best")
+    )
+    return best.select(
+        "nation", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.timestamp_micros(-F.col("best.before") * slide).alias("peak_start"), "best.views",
+    )
+
+
 def view_sessions(views: DataFrame, gap_ms: int = 1000) -> DataFrame:
     """Sessions per nation with a ``gap_ms`` gap, after dropping late views.
 
@@ -124,6 +161,10 @@ def _ads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 # Jobs: (spark, folder) -> DataFrame.
 
+def page_view_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return peak_hours(read_table(spark, folder, "page_views"))
+
+
 def page_view_hop_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hop_counts(spark, _views(spark, folder))
 
@@ -212,3 +253,12 @@ ORPHAN_CLICKS_SQL = """
 SELECT DISTINCT click_id, impression_id, rowtime FROM ad_clicks c
 WHERE impression_id IS NULL OR NOT EXISTS (SELECT 1 FROM ad_impressions i WHERE i.impression_id = c.impression_id)
 """
+
+PEAK_HOURS_SQL = """
+WITH p AS (SELECT nation, epoch_us(rowtime) // 10000000 AS s, count(*) AS n
+           FROM (SELECT DISTINCT ON (view_id) nation, rowtime FROM page_views) GROUP BY ALL),
+w AS (SELECT nation, unnest(range(s - 359, s + 1)) AS start, n FROM p),
+c AS (SELECT nation, start // 8640 AS day, start, CAST(sum(n) AS BIGINT) AS views FROM w GROUP BY ALL)
+SELECT nation, DATE '1970-01-01' + CAST(day AS INTEGER) AS day, make_timestamptz(start * 10000000) AS peak_start, views
+FROM c QUALIFY row_number() OVER (PARTITION BY nation, day ORDER BY views DESC, start) = 1
+"""

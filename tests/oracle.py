@@ -8,7 +8,7 @@ import pandas as pd
 
 TABLES = [
     "transactions", "message_log", "page_views", "ad_impressions", "ad_clicks", "production_items",
-    "sensor_readings", "shape_items", "pair_rules", "people", "products", "purchases",
+    "sensor_readings", "shape_items", "pair_rules", "people", "products", "purchases", "part",
 ]
 
 

@@ -10,7 +10,6 @@ cross-entropy; the language with the lowest estimate wins.
 from __future__ import annotations
 
 import functools
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +22,11 @@ from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
 UNKNOWN = "und"
-# Sample per language: this many documents, at most so many characters of each.
-SAMPLE_DOCUMENTS = 64
-SAMPLE_CHARS = 500
-MAX_LETTERS = 62
-# Texts are parsed in lanes of this many characters, all lanes of a batch at once.
-LANE = 256
+# Sample per language: this many whole documents, of up to so many characters if there are enough.
+SAMPLE_DOCUMENTS = 32
+SAMPLE_CHARS = 2000
+# Texts are parsed in lanes of this many bytes, all lanes of a batch at once.
+LANE = 4096
 _DEAD, _ROOT = 0, 1
 
 
@@ -66,17 +64,21 @@ def suffix_automaton(codes: list[int], n_codes: int) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=2)
-def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[str], list[np.ndarray], np.ndarray]:
-    """Character codes, languages, their automata, and the bits that name a place in each sample."""
-    common = [c for c, _ in Counter("".join(text for _, text in samples)).most_common(MAX_LETTERS) if ord(c) < 1 << 16]
-    code_of = np.zeros(1 << 16, np.int32)  # 0: a character that no sample knows
-    code_of[[ord(c) for c in common]] = np.arange(1, len(common) + 1)
-    tables = []
-    for _, text in samples:
-        table = suffix_automaton([int(code_of[min(ord(c), 65535)]) for c in text], len(common) + 1)
-        table[:, 0] = _DEAD
-        tables.append(table)
-    return code_of, [lang for lang, _ in samples], tables, np.log2([len(text) + 2 for _, text in samples])
+def _models(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, np.ndarray, np.ndarray, float]]:
+    """Per language: its name, codes of the bytes it uses, its automaton, and the bits that name a place in its sample.
+
+    Working on UTF-8 bytes, an automaton needs few codes in any script. Each
+    language has its own, so none takes room from another.
+    """
+    models = []
+    for lang, text in samples:
+        data = np.frombuffer(text.encode(), np.uint8)
+        used = np.unique(data)
+        code_of = np.zeros(256, np.int32)  # 0: a byte that the sample does not hold
+        code_of[used] = np.arange(1, len(used) + 1)
+        table = suffix_automaton(code_of[data].tolist(), len(used) + 1)
+        models.append((lang, code_of, table, float(np.log2(len(data) + 2))))
+    return models
 
 
 def _phrases(codes: np.ndarray, first: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -105,16 +107,17 @@ def _phrases(codes: np.ndarray, first: np.ndarray, table: np.ndarray) -> np.ndar
 
 
 def sample_texts(df: DataFrame, lang: str, text: str, documents: int, chars: int) -> list[tuple[str, str]]:
-    """Sample text of every language: excerpts of the distinct texts with the smallest hashes."""
+    """Sample text of every language: ``documents`` distinct whole texts, chosen by their hashes.
+
+    Texts longer than ``chars`` are taken only where a language has too few others, the shortest first.
+    """
     rows = df.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("print"), F.col(text).alias("text")
+        F.col(lang).alias("lang"), F.greatest(F.length(text), F.lit(chars)).alias("size"), F.xxhash64(text).alias("print"), F.col(text).alias("text")
     )
-    smallest = Window.partitionBy("lang").orderBy("print")
-    chosen = rows.select("lang", "print").distinct().withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= documents)
-    middle = F.greatest(F.lit(1), F.floor(F.length("text") / 2).cast("int") - chars)
-    excerpt = words.word_text(F.substring(F.col("text"), middle, F.lit(2 * chars)))
+    smallest = Window.partitionBy("lang").orderBy("size", "print")
+    chosen = rows.select("lang", "size", "print").distinct().withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= documents)
     # ``chosen`` has at most ``documents`` rows per language.
-    taken = rows.join(F.broadcast(chosen), ["lang", "print"]).groupBy("lang", "print").agg(F.min(F.substring(excerpt, 1, chars)).alias("text"))
+    taken = rows.join(F.broadcast(chosen), ["lang", "size", "print"]).groupBy("lang", "print").agg(F.min(words.word_text(F.col("text"))).alias("text"))
     texts: dict[str, list[str]] = {}
     for r in taken.orderBy("lang", "print").collect():
         texts.setdefault(r.lang, []).append(r.text)
@@ -140,17 +143,15 @@ def identify(df: DataFrame, samples: list[tuple[str, str]], text: str = "text",
     )
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code_of, names, tables, bits = _models(model.value)
+        models = _models(model.value)
+        names = [name for name, *_ in models]
         for batch in batches:
             for part in words.slices(batch, "text"):
                 data, first = words.text_bytes(part.column("text"))
-                chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-                codes = code_of[np.minimum(chars, 65535)]
-                begins = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
                 known = part.column("text").is_valid().to_numpy(zero_copy_only=False)
                 langs, margin = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows)
                 if names:
-                    rates = np.stack([_phrases(codes, begins[first], t) for t in tables], axis=1) * bits
+                    rates = np.stack([_phrases(code_of[data], first, table) * bits for _, code_of, table, bits in models], axis=1)
                     langs = [names[b] if k else UNKNOWN for b, k in zip(rates.argmin(axis=1), known)]
                     # With one language there is no rival, and it wins outright.
                     ranked = np.sort(np.column_stack([rates, np.full(len(rates), np.inf)]), axis=1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 MIN_KEY_CHARS = 20
@@ -52,7 +53,8 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     lines = rows.where(F.col("doc").isNotNull()).select(
         "doc", F.xxhash64("text").alias("print"), F.posexplode(_key_hashes(F.col("text"), min_chars)).alias("at", "line")
     ).where(F.col("line").isNotNull())
-    repeated = (
+    # Read back from a checkpoint, the repeated lines leave Spark free to split the join on a very common one.
+    repeated = materialize(
         lines.groupBy("line")
         .agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
         .where(F.col("n") >= min_documents)

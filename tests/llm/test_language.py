@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 from hypothesis import given
@@ -39,6 +40,22 @@ def test_held_out_documents_are_recognised(spark, sf_small):
     assert got.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
 
 
+def test_six_scripts(spark):
+    rng = random.Random(8)
+    # Made-up words from the letters of six scripts, with sample texts of very different lengths.
+    scripts = {"la": ("a", 24), "el": ("α", 24), "ru": ("а", 30), "ka": ("ა", 30), "ko": ("가", 400), "zh": ("一", 2000)}
+
+    def text(first, letters, n):
+        return " ".join("".join(chr(ord(first) + int(letters * rng.random() ** 2)) for _ in range(rng.randint(2, 7))) for _ in range(n))
+
+    rows = [(f"{lang}{i}", lang, text(*letters, rng.choice([3, 40, 400]))) for lang, letters in scripts.items() for i in range(50)]
+    df = spark.createDataFrame(rows, "doc_id string, lang string, text string")
+    learned = F.col("doc_id").rlike("[0-4]$")
+    samples = language.sample_texts(df.where(learned), "lang", "text", 20, 1000)
+    right = language.identify(df.where(~learned), samples).groupBy("lang").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")).alias("share"))
+    assert {r.lang for r in right.collect() if r.share >= 0.95} == set(scripts)
+
+
 def test_odd_rows(spark):
     samples = [("en", "the cat sat on the mat and the dog ran to the house"), ("de", "der hund lief in das haus und die katze sitzt")]
     rows = [(1, None), (2, ""), (3, "123 !?"), (4, "漢字"), (5, "the dog and the cat"), (6, "die katze und der hund " * 9000), (6, "das haus"), (None, "the")]

@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, before = materialize(edges), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        centre = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # Read back from a checkpoint, the centres leave Spark free to split a node with very many neighbours.
+        centre = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
         edges = both.where("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
-        centre = edges.groupBy("a").agg(F.min("b").alias("m"))
+        centre = materialize(edges.groupBy("a").agg(F.min("b").alias("m")))
         edges = edges.join(centre, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")
         ).select("e.a", "e.b").where("a > b").distinct()

@@ -24,11 +24,11 @@ def iterate_until(
     """Apply ``step`` at least once, then again to the rows where ``keep_going`` holds.
 
     Rows whose condition fails after a step leave the loop; the result is the
-    union of all rows that left. Every ``checkpoint_every`` rounds the rows
-    still looping are checkpointed to the shared checkpoint folder, which
-    cuts the lineage so plans stay small and a lost executor recomputes from
-    the last checkpoint. With ``max_iterations``, raises when rows are still
-    looping after so many rounds.
+    union of all rows that left. Each round is checkpointed to the shared
+    checkpoint folder, so plans stay small, whatever the step does, and a lost
+    executor recomputes one round only. Every ``checkpoint_every`` rounds the
+    rows that have left are gathered in one checkpoint. With
+    ``max_iterations``, raises when rows are still looping after so many rounds.
     """
     from eventide.session import checkpoint_root
 
@@ -38,13 +38,11 @@ def iterate_until(
     i = 0
     while max_iterations is None or i < max_iterations:
         i += 1
-        stepped = step(looping)
-        cond = keep_going(stepped)
-        left = stepped.where(~F.coalesce(cond, F.lit(False)))
+        stepped = step(looping).checkpoint(eager=True)
+        goes_on = F.coalesce(keep_going(stepped), F.lit(False))
+        left, looping = stepped.where(~goes_on), stepped.where(goes_on)
         done = left if done is None else done.unionByName(left)
-        looping = stepped.where(F.coalesce(cond, F.lit(False)))
         if i % checkpoint_every == 0:
-            looping = looping.checkpoint(eager=True)
             done = done.checkpoint(eager=True)
         if looping.isEmpty():
             return done

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.json_paths import register_json_paths
 from eventide.functions.time import local_as_utc, utc_date, window_start
 from eventide.operators import ordered
 from eventide.operators.graph import connected_components
@@ -220,6 +221,21 @@ def json_kind_counts(log: DataFrame, topic: str = JSON_TOPIC) -> DataFrame:
     return rows.groupBy("day", "kind").agg(F.count(F.lit(1)).alias("events"), F.sum("n").alias("n_sum"))
 
 
+def json_field_catalog_of(log: DataFrame, topic: str = JSON_TOPIC) -> DataFrame:
+    """Which fields the JSON values of ``topic`` hold, of which types, how often and since when.
+
+    One row per path and type; see ``functions.json_paths``. Values that are
+    not UTF-8 JSON are skipped.
+    """
+    spark = log.sparkSession
+    register_json_paths(spark)
+    return spark.sql("""
+        SELECT p.path, p.type, count(*) AS records, sum(p.n) AS occurrences, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+        FROM {records}, LATERAL json_paths(value) AS p
+        GROUP BY p.path, p.type
+    """, records=records_of(log, topic).select("timestamp", "value"))
+
+
 def numbered_records(log: DataFrame, topic: str = "text-lines") -> DataFrame:
     """Every record of ``topic`` numbered 1..N in arrival order, with a result line.
 
@@ -280,6 +296,10 @@ def uppercase_topic_relay(spark: SparkSession, folder: str) -> DataFrame:
     return relay_uppercase(message_log(spark, folder), "text-lines")
 
 
+def json_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return json_field_catalog_of(message_log(spark, folder))
+
+
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return offset_gaps(message_log(spark, folder))
 

@@ -286,6 +286,39 @@ def contact_groups(decoded: DataFrame) -> DataFrame:
     return grouped.join(sizes, "group").select("id.day", "id.person", F.col("group.person").alias("group_id"), "group_size")
 
 
+def spread_of_news(decoded: DataFrame, source: str | None = None) -> DataFrame:
+    """Whom a piece of news could have reached through messages, and when at the earliest.
+
+    ``source`` knows it from the start (default: whoever sent most messages;
+    of equals the smallest name). Whoever knows it passes it on with every
+    message sent later than the moment they learned it. Each round follows the
+    messages of those who were reached, or reached earlier, in the round
+    before, until there are none. Returns ``person, reached_at, told_by``
+    without the source; repeated records change nothing.
+    """
+    sent = materialize(msg.decoded_only(decoded).select("sender", "recipient", "sent_at").dropna())
+    if source is None:
+        busiest = sent.groupBy("sender").count().orderBy(F.desc("count"), "sender").first()
+        source = busiest.sender if busiest else ""
+    links = sent.where((F.col("recipient") != source) & (F.col("recipient") != F.col("sender"))).distinct()
+    links = materialize(links)
+    news = materialize(links.where(F.col("sender") == source).groupBy(F.col("recipient").alias("person")).agg(F.min("sent_at").alias("reached_at")))
+    reached = news
+    while not news.isEmpty():
+        told = links.join(news, (F.col("sender") == F.col("person")) & (F.col("sent_at") > F.col("reached_at")))
+        told = told.groupBy(F.col("recipient").alias("person")).agg(F.min("sent_at").alias("at"))
+        news = materialize(
+            told.join(reached, "person", "left").where(F.col("reached_at").isNull() | (F.col("at") < F.col("reached_at")))
+            .select("person", F.col("at").alias("reached_at"))
+        )
+        reached = materialize(reached.unionByName(news).groupBy("person").agg(F.min("reached_at").alias("reached_at")))
+    # The source has no entry among the reached, so its messages need no earlier moment.
+    knew = reached.select(F.col("person").alias("sender"), F.col("reached_at").alias("knew_at"))
+    telling = links.join(reached, (F.col("recipient") == F.col("person")) & (F.col("sent_at") == F.col("reached_at"))).join(knew, "sender", "left")
+    telling = telling.where((F.col("sender") == source) | (F.col("knew_at") < F.col("sent_at")))
+    return telling.groupBy("person", "reached_at").agg(F.min("sender").alias("told_by"))
+
+
 # Jobs: (spark, folder) -> DataFrame.
 
 def topic_read_strings(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,6 +369,10 @@ def daily_message_backup_parts(spark: SparkSession, folder: str) -> DataFrame:
     return daily_backup_parts(_chat(spark, folder))
 
 
+def message_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_of_news(_chat(spark, folder))
+
+
 def json_envelope_consume(spark: SparkSession, folder: str) -> DataFrame:
     return json_envelope(message_log(spark, folder))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import record_pairs
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 # Price below which a purchase counts as cheap.
@@ -97,6 +98,27 @@ def bought_together(purchases: DataFrame) -> DataFrame:
     )
 
 
+def recommendations(purchases: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
+    """Per buyer, the ``top`` listed products not yet bought that are most like those bought.
+
+    Two products are alike by the number of people who bought both, over the
+    square root of the product of their numbers of buyers. A product's score is
+    the sum of its likeness to everything the person bought, to six decimals;
+    ties go to the smaller ``product_id``. Buying again changes nothing.
+    """
+    bought = materialize(purchases.select("person_id", "product_id").dropna().distinct())
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    other = bought.select("person_id", F.col("product_id").alias("other_id"))
+    both = bought.join(other, "person_id").where("product_id != other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("both"))
+    likeness = both.join(buyers, "product_id").join(buyers.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("other_buyers")), "other_id")
+    likeness = materialize(likeness.select("product_id", "other_id", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness")))
+    scores = other.join(likeness, "other_id").groupBy("person_id", "product_id").agg(F.round(F.sum("likeness"), 6).alias("score"))
+    candidates = scores.join(bought, ["person_id", "product_id"], "left_anti").join(products.select("product_id", "product_name"), "product_id")
+    best = Window.partitionBy("person_id").orderBy(F.desc("score"), "product_id")
+    ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("person_id", "rank", "product_id", "product_name", "score")
+
+
 # Jobs: (spark, folder) -> DataFrame.
 
 def cheap_purchases_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +150,10 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return bought_together(read_table(spark, folder, "purchases"))
 
 
+def purchase_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations(read_table(spark, folder, "purchases"), read_table(spark, folder, "products"))
+
+
 # DuckDB statements stating what the jobs return.
 
 CHEAP_PURCHASES_SQL = """
@@ -160,3 +186,13 @@ p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS b
 SELECT product_a, product_b, buyers_both, i.buyers AS buyers_a, j.buyers AS buyers_b
 FROM p JOIN n i ON i.product_id = product_a JOIN n j ON j.product_id = product_b
 """
+
+RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT person_id, product_id FROM purchases WHERE person_id IS NOT NULL AND product_id IS NOT NULL),
+c AS (SELECT product_id, count(*) AS n FROM b GROUP BY ALL),
+p AS (SELECT x.product_id, y.product_id AS other_id, count(*) AS n FROM b x JOIN b y USING (person_id) WHERE x.product_id <> y.product_id GROUP BY ALL),
+l AS (SELECT p.product_id, p.other_id, p.n / sqrt(c.n * d.n) AS v FROM p JOIN c USING (product_id) JOIN c d ON d.product_id = p.other_id),
+s AS (SELECT b.person_id, l.product_id, round(sum(l.v), 6) AS score FROM b JOIN l ON l.other_id = b.product_id GROUP BY ALL)
+SELECT person_id, row_number() OVER (PARTITION BY person_id ORDER BY score DESC, product_id) AS rank, product_id, product_name, score
+FROM s JOIN products USING (product_id) ANTI JOIN b USING (person_id, product_id) QUALIFY rank <= 10
+"""

@@ -55,3 +55,24 @@ def test_backups_restore_their_messages(spark):
     got = sorted(tuple(r) for r in M.restore_backups(published.unionByName(published)).collect())
     assert [r[1] for r in got] == [1, 2, 3, 4, 5]
     assert [r[2:] for r in got] == sent and {r[0] for r in got} == {dt.date(2024, 3, 1)}
+
+
+def test_news_spreads_as_in_a_plain_replay(spark, sf_small):
+    rows = decoded_only(chat_messages(M.message_log(spark, sf_small))).select("sender", "recipient", "sent_at").dropna().collect()
+    sent = {}
+    for r in rows:
+        sent[r.sender] = sent.get(r.sender, 0) + 1
+    source = min(sent, key=lambda s: (-sent[s], s.encode()))
+    knows, told_by = {source: dt.datetime.min}, {}
+    by_time = {}
+    for r in rows:
+        by_time.setdefault(r.sent_at, set()).add((r.sender, r.recipient))
+    for at in sorted(by_time):
+        heard = {}
+        for sender, recipient in by_time[at]:
+            if knows.get(sender, at) < at and recipient not in knows:
+                heard[recipient] = min(heard.get(recipient, sender), sender, key=str.encode)
+        knows |= dict.fromkeys(heard, at)
+        told_by |= heard
+    got = {r.person: (r.reached_at, r.told_by) for r in M.message_spread(spark, sf_small).collect()}
+    assert got == {person: (knows[person], teller) for person, teller in told_by.items()} and got

@@ -28,15 +28,10 @@ FIT_DOCUMENTS = 20_000
 # White space is 0, ASCII punctuation 2, everything else 1; a token is a run of one kind.
 _KIND = np.ones(256, np.uint8)
 _KIND[:128] = [0 if chr(b).isspace() or b < 32 else 1 if chr(b).isalnum() else 2 for b in range(128)]
-_REPEATED = np.uint64(1)
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every token and every pair of successive tokens, and the row of each.
-
-    A token followed by itself gives the same pair whatever the token is, so
-    that stuttering text is recognised by its form.
-    """
+    """Bucket of every token and every pair of successive tokens, and the row of each."""
     data, first = words.text_bytes(texts)
     kind = _KIND[data]
     edge = np.ones(len(data) + 1, bool)
@@ -48,14 +43,16 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.span_hashes(data, starts, ends)
     row = np.searchsorted(first, starts, side="right") - 1
     together = row[1:] == row[:-1]
-    left, right = hashes[:-1][together], hashes[1:][together]
-    pairs = np.where(left == right, _REPEATED, words.mix(left * np.uint64(3) + right))
+    pairs = words.mix(hashes[:-1][together] * np.uint64(3) + hashes[1:][together])
     buckets = np.concatenate([hashes, pairs]) % np.uint64(BUCKETS)
     return buckets.astype(np.int64), np.concatenate([row, row[1:][together]])
 
 
 def weigh_ngrams(df: DataFrame, good: DataFrame) -> np.ndarray:
-    """Log ratio of each n-gram bucket's share in ``good`` texts to its share in all texts (columns ``text``)."""
+    """Log ratio of each n-gram bucket's share in ``good`` texts to its share in all texts (columns ``text``).
+
+    The counts of all texts are scaled to the size of the good ones; then both gain one, so that rare n-grams weigh little.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
@@ -74,14 +71,7 @@ def weigh_ngrams(df: DataFrame, good: DataFrame) -> np.ndarray:
     everything, chosen = counts(df), counts(good)
     if not chosen.sum() or not everything.sum():
         return np.zeros(BUCKETS)
-    ratio = np.log(chosen + 1) - np.log(everything * (chosen.sum() / everything.sum()) + 1)
-    # Good text shares one typical ratio, above 0 as bad text dilutes the whole. Only what differs from it by
-    # more than the noise of the counts weighs otherwise: a text that happens to have more copies among all
-    # documents than among the good ones would else seem bad in every one of its n-grams.
-    order = np.argsort(ratio)
-    typical = ratio[order][np.searchsorted(np.cumsum(chosen[order]), chosen.sum() / 2)]
-    noise = 3 * np.sqrt(1 / (chosen + 1) + 1 / (everything + 1))
-    return typical + np.sign(ratio - typical) * np.maximum(np.abs(ratio - typical) - noise, 0)
+    return np.log(chosen + 1) - np.log(everything * (chosen.sum() / everything.sum()) + 1)
 
 
 def _kth_largest(df: DataFrame, column: str, k: int, few: int = 10_000) -> float:
@@ -105,15 +95,13 @@ def _kth_largest(df: DataFrame, column: str, k: int, few: int = 10_000) -> float
             return sorted((r[0] for r in values), reverse=True)[k - above - 1]
 
 
-def resample(df: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 17) -> DataFrame:
-    """Sample the rows of ``df`` whose texts are probable among the ``good`` ones (column ``text``).
+def resample(df: DataFrame, good: DataFrame, size: int, key: str = "doc_id", text: str = "text", seed: int = 17) -> DataFrame:
+    """Sample ``size`` rows of ``df``, each in proportion to how typical its text is of the ``good`` ones (column ``text``).
 
     Returns ``key``, ``print`` (a hash of the text), ``log_weight`` and
-    ``sample_key`` of the chosen rows. The sample has as many rows as the
-    weights expect to be good, counting each row as its weight but at most
-    once; rows tied with the last are all chosen. The noise depends on key
-    and text only, so a rerun chooses the same rows and repeated rows share
-    their fate. A null or empty text, or no good texts to learn from, gives
+    ``sample_key`` of the chosen rows; rows tied with the last are all
+    chosen. The noise depends on seed, key and text only, so a rerun chooses
+    the same rows and repeated rows share their fate. A null or empty text, or no good texts to learn from, gives
     the neutral log weight 0. Null keys are allowed; other columns take no part.
     """
     spark = df.sparkSession
@@ -133,17 +121,22 @@ def resample(df: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "t
     uniform = (F.xxhash64(F.lit(seed), "key", "print") / F.lit(2.0**64)) + 0.5
     gumbel = -F.log(-F.log(F.greatest(F.least(uniform, F.lit(1 - 1e-12)), F.lit(1e-12))))
     weighed = materialize(weighed.withColumn("sample_key", F.col("log_weight") + gumbel))
-    expected = weighed.agg(F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()[0]
-    if expected is not None:
-        weighed = weighed.where(F.col("sample_key") >= _kth_largest(weighed, "sample_key", max(1, round(expected))))
+    if size < 1:
+        weighed = weighed.limit(0)
+    elif weighed.count() > size:
+        weighed = weighed.where(F.col("sample_key") >= _kth_largest(weighed, "sample_key", size))
     return weighed.withColumnRenamed("key", key)
 
 
 def good_documents(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
-    """Resample ``documents`` towards those that the folder's labels call good."""
+    """Resample ``documents`` towards those that the folder's labels call good.
+
+    The sample is as large a share of the documents as the good ones are of the labelled ones; without labels, all stay.
+    """
     labels = read_table(spark, folder, "labels")
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
     good = labelled_sample(documents, labels, F.col("quality") == 1, "quality", FIT_DOCUMENTS)
-    return resample(documents, good)
+    return resample(documents, good, round(documents.count() * (1.0 if share is None else share)))
 
 
 def document_sample(spark: SparkSession, folder: str) -> DataFrame:

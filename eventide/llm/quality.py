@@ -51,7 +51,9 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def weigh_ngrams(df: DataFrame, good: DataFrame) -> np.ndarray:
     """Log ratio of each n-gram bucket's share in ``good`` texts to its share in all texts (columns ``text``).
 
-    The counts of all texts are scaled to the size of the good ones; then both gain one, so that rare n-grams weigh little.
+    The counts of all texts, scaled to the size of the good ones, are what good text would hold if it were like the
+    whole. Both gain the same pseudo-count, so that a chance difference in a rare n-gram weighs little; otherwise long
+    texts that the good ones don't include would seem bad. The less the counts vary beyond chance, the larger it is.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,10 @@ def weigh_ngrams(df: DataFrame, good: DataFrame) -> np.ndarray:
     everything, chosen = counts(df), counts(good)
     if not chosen.sum() or not everything.sum():
         return np.zeros(BUCKETS)
-    return np.log(chosen + 1) - np.log(everything * (chosen.sum() / everything.sum()) + 1)
+    expected = everything * (chosen.sum() / everything.sum())
+    # Ratios follow a gamma distribution around 1 with this shape, fitted to the variance that Poisson noise leaves open.
+    shape = (expected**2).sum() / max(((chosen - expected) ** 2 - expected).sum(), 1e-9)
+    return np.log(chosen + shape) - np.log(expected + shape)
 
 
 def _kth_largest(df: DataFrame, column: str, k: int, few: int = 10_000) -> float:

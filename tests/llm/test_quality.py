@@ -46,7 +46,10 @@ def test_weights_match_plain_counts(spark):
 
     whole, chosen = (Counter(g for t in texts for g in ngrams(t)) for texts in (docs, good))
     scale = chosen.total() / whole.total()
-    want = {i: sum(math.log((chosen[g] + 1) / (whole[g] * scale + 1)) for g in ngrams(t)) for i, t in enumerate(docs)}
+    expected = {g: n * scale for g, n in whole.items()}
+    shape = sum(e * e for e in expected.values()) / sum((chosen[g] - e) ** 2 - e for g, e in expected.items())
+    assert shape > 0
+    want = {i: sum(math.log((chosen[g] + shape) / (expected[g] + shape)) for g in ngrams(t)) for i, t in enumerate(docs)}
     df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     got = quality.resample(df, spark.createDataFrame([(t,) for t in good], "text string"), len(docs)).collect()
     assert {r.doc_id: r.log_weight for r in got} == pytest.approx(want)

@@ -102,6 +102,22 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def combined_grams(waiting: list[np.ndarray], pages: int) -> Iterator[pa.RecordBatch]:
+    """Every different n-gram once, with its number, as lists by page.
+
+    The n-grams are added up one sixteenth of their range at a time, so that
+    sorting needs little memory beside them.
+    """
+    for part in range(16 if waiting else 0):
+        grams, n = np.unique(np.concatenate([g[g >> np.uint64(60) == part] for g in waiting]), return_counts=True)
+        page = _page(grams, pages)
+        order = np.argsort(page, kind="stable")
+        found, starts = np.unique(page[order], return_index=True)
+        edges = pa.array(np.append(starts, len(grams)), pa.int32())
+        lists = [pa.ListArray.from_arrays(edges, pa.array(v[order])) for v in (grams.view(np.int64), n)]
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *lists], names=["page", "grams", "n"])
+
+
 def filter_pages(texts: DataFrame, order: int, pages: int) -> DataFrame:
     """The Bloom filter of all n-grams of column ``text``, as ``page, cells``."""
     kinds = "page long, grams array<long>, n array<long>"
@@ -114,19 +130,9 @@ def filter_pages(texts: DataFrame, order: int, pages: int) -> DataFrame:
                 waiting += [g[e] for g, e in zip(grams, exists)]
                 size += len(grams[0])
                 if size >= COMBINED_TOKENS:
-                    yield from by_page(np.concatenate(waiting))
+                    yield from combined_grams(waiting, pages)
                     waiting, size = [], 0
-        if waiting:
-            yield from by_page(np.concatenate(waiting))
-
-    def by_page(grams: np.ndarray) -> Iterator[pa.RecordBatch]:
-        grams, n = np.unique(grams, return_counts=True)
-        page = _page(grams, pages)
-        order_ = np.argsort(page, kind="stable")
-        found, starts = np.unique(page[order_], return_index=True)
-        edges = pa.array(np.append(starts, len(grams)), pa.int32())
-        lists = [pa.ListArray.from_arrays(edges, pa.array(v[order_].astype(np.int64))) for v in (grams.view(np.int64), n)]
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *lists], names=["page", "grams", "n"])
+        yield from combined_grams(waiting, pages)
 
     def build(page: pa.Table) -> pa.Table:
         grams = page["grams"].combine_chunks().flatten().to_numpy().view(np.uint64)

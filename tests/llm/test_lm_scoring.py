@@ -1,13 +1,14 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import lm_scoring
+from eventide.llm import lm_scoring, words
 
 TEXTS = [
     (1, "The cat sat on the mat."), (2, "the CAT sat on\tthe\n\nmat. the cat"), (3, "the dog sat"), (3, "the dog sat"),
@@ -88,3 +89,17 @@ def test_nothing_to_learn_from(spark):
     got = lm_scoring.score_texts(df, df.limit(0)).collect()
     assert len(got) == len(TEXTS) and all(r.score == r.base_score == r.n_known == r.train_tokens == 0 for r in got)
     assert lm_scoring.score_texts(df.limit(0), df).count() == 0
+
+
+def test_adding_up_grams_takes_little_memory_beside_them():
+    rng = np.random.default_rng(5)
+    waiting = [words.mix(rng.integers(0, 1 << 18, 100_000).astype(np.uint64)) for _ in range(10)]
+    tracemalloc.start()
+    found = Counter()
+    for batch in lm_scoring.combined_grams(waiting, 7):
+        found["grams"] += len(batch["grams"].flatten())
+        found["n"] += batch["n"].flatten().to_numpy().sum()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {"grams": len(np.unique(np.concatenate(waiting))), "n": 1_000_000}
+    assert peak < sum(w.nbytes for w in waiting) / 2

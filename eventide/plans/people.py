@@ -11,6 +11,10 @@ from eventide.sources.tables import read_table
 
 # Price below which a purchase counts as cheap.
 CHEAP_PRICE = 40.0
+# Products in one list of those like another, at most.
+LISTED_TOGETHER = 4096
+# Entries of such lists that one task adds up, about.
+ENTRIES_PER_TASK = 4_000_000
 
 
 def register(tables: dict[str, DataFrame]) -> None:
@@ -105,18 +109,34 @@ def recommendations(purchases: DataFrame, products: DataFrame, top: int = 10) ->
     square root of the product of their numbers of buyers. A product's score is
     the sum of its likeness to everything the person bought, to six decimals;
     ties go to the smaller ``product_id``. Buying again changes nothing.
+
+    Each bought product sends its buyers the products like it as packed lists,
+    and the scores of a person are added up and ranked where the lists arrive.
     """
     bought = materialize(purchases.select("person_id", "product_id").dropna().distinct())
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    other = bought.select("person_id", F.col("product_id").alias("other_id"))
-    both = bought.join(other, "person_id").where("product_id != other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("both"))
-    likeness = both.join(buyers, "product_id").join(buyers.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("other_buyers")), "other_id")
-    likeness = materialize(likeness.select("product_id", "other_id", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness")))
-    scores = other.join(likeness, "other_id").groupBy("person_id", "product_id").agg(F.round(F.sum("likeness"), 6).alias("score"))
-    candidates = scores.join(bought, ["person_id", "product_id"], "left_anti").join(products.select("product_id", "product_name"), "product_id")
-    best = Window.partitionBy("person_id").orderBy(F.desc("score"), "product_id")
-    ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return ranked.select("person_id", "rank", "product_id", "product_name", "score")
+    counted = bought.join(buyers, "product_id").select("person_id", "product_id", "buyers")
+    listed = counted.join(products, "product_id", "left_semi")
+    pairs = listed.join(counted.toDF("person_id", "other_id", "other_buyers"), "person_id")
+    both = pairs.groupBy("product_id", "buyers", "other_id", "other_buyers").agg(F.count("*").alias("both"))
+    likeness = F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))
+    part = F.floor(F.col("product_id") / LISTED_TOGETHER)
+    lists = both.groupBy("other_id", part.alias("part")).agg(F.collect_list(F.struct("product_id", likeness.alias("likeness"))).alias("alike"))
+    lists = materialize(lists.select("other_id", F.col("alike.product_id").alias("ids"), F.col("alike.likeness").alias("likeness")))
+    sizes = lists.groupBy("other_id").agg(F.sum(F.size("ids")).alias("products"))
+    entries = buyers.join(sizes, F.col("product_id") == F.col("other_id")).agg(F.sum(F.col("buyers") * F.col("products"))).first()[0] or 0
+    tasks = max(bought.sparkSession.sparkContext.defaultParallelism, entries // ENTRIES_PER_TASK)
+    sent = bought.withColumnRenamed("product_id", "other_id").join(lists, "other_id").repartition(tasks, "person_id")
+    scores = sent.select("person_id", "other_id", F.inline(F.arrays_zip("ids", "likeness")).alias("product_id", "likeness"))
+    # A product is like itself, too, which shows that the person has it.
+    scores = scores.groupBy("person_id", "product_id").agg(
+        F.round(F.sum("likeness"), 6).alias("score"), F.bool_or(F.col("product_id") == F.col("other_id")).alias("has")
+    )
+    rank = F.row_number().over(Window.partitionBy("person_id").orderBy(F.desc("score"), "product_id"))
+    best = scores.where("NOT has").withColumn("rank", rank).where(F.col("rank") <= top).drop("rank")
+    # Ranked again with the names, since a product may be listed more than once.
+    named = best.join(products.select("product_id", "product_name"), "product_id").withColumn("rank", rank).where(F.col("rank") <= top)
+    return named.select("person_id", "rank", "product_id", "product_name", "score")
 
 
 # Jobs: (spark, folder) -> DataFrame.

@@ -218,11 +218,14 @@ def running_sum(
     get 0. With ``distinct_on``, rows repeating those columns within a key
     and bucket are dropped first, inside the scan's own partitioning, so
     removing copies costs no extra shuffle (copies must share key and bucket).
+    A task then gets about ``ROWS_PER_BUCKET`` rows, however many there are.
     """
     value = F.col(value) if isinstance(value, str) else value
     base = _with_keys(df, keys, bucket)
     if distinct_on:
-        base = base.repartition(_GK, _BK).dropDuplicates([_GK, _BK, *distinct_on])
+        # By number, since Spark would merge partitions by their packed size, which hides what a task must hold.
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_BUCKET))
+        base = base.repartition(tasks, _GK, _BK).dropDuplicates([_GK, _BK, *distinct_on])
     base = base.withColumn("_ord_v", F.coalesce(value, F.lit(0)))
     w = _local(order).rowsBetween(Window.unboundedPreceding, 0)
     local = base.withColumn("_ord_run", F.sum("_ord_v").over(w))

@@ -10,14 +10,15 @@ scans are bucketed by arrival time, finer for hot accounts (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventide.functions.time import from_epoch_millis, utc_date, window_start
 from eventide.operators import ordered
 from eventide.operators.patterns import FLAG_TIMEOUT_MS, small_then_large
 from eventide.operators.windows import sessions
-from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 ARRIVAL = ("arrival_ts", "txn_id")
@@ -213,34 +214,49 @@ def velocity_features(txns: DataFrame, span_seconds: int = 86_400, slots: int =
 
     One arriving exactly the span earlier counts, one arriving at the same
     instant does not. Copies count once; null and NaN amounts count but add
-    nothing. The span is cut into ``slots``: those it covers whole are summed
-    per account and slot, and the two at its ends are read from running sums,
-    forwards in the last slot and backwards in the first. Amounts are only ever
-    added, so tiny, huge and infinite ones keep their effect.
+    nothing. Each transaction stands in its account's slot of time twice: when it
+    arrived, and when the span after it ends. So a slot holds both ends of the
+    spans of its transactions. A slot is as long as the span, or, for accounts
+    with a large share of the rows, one of ``slots`` parts; the parts between
+    the ends come from totals. Amounts are only ever added, so tiny, huge and
+    infinite ones keep their effect.
     """
-    width = span_seconds * 1_000_000 // slots
+    span = span_seconds * 1_000_000
+    slots = math.gcd(span, slots)  # so that the parts fill the span
+    busy = [k for k in ordered.hot_keys(txns, "account_id") if k is not None]
     once = distinct_transactions(txns).select(
         "txn_id", "account_id", F.unix_micros("arrival_ts").alias("us"), F.coalesce(valid_amount(), F.lit(0.0)).alias("amount")
     )
-    event = lambda shift, one: F.struct((F.col("us") - shift).alias("us"), F.lit(one).alias("one"))
-    events = once.withColumn("e", F.explode(F.array(event(0, 1), event(span_seconds * 1_000_000, 0)))).select(
-        "txn_id", "account_id", "e.us", "e.one", F.when(F.col("e.one") == 1, F.col("amount")).alias("amount"),
+    event = lambda at, arrives: F.struct(at.alias("us"), F.lit(arrives).alias("arrives"))
+    width = F.when(F.col("account_id").isin(busy), span // slots).otherwise(span) if busy else F.lit(span)
+    events = once.withColumn("e", F.explode(F.array(event(F.col("us"), True), event(F.col("us") + span, False)))).select(
+        F.when(F.col("e.arrives"), F.col("txn_id")).alias("txn_id"), "account_id", "e.us", "e.arrives", "amount",
         F.floor(F.col("e.us") / width).alias("slot"),
     )
     in_slot = Window.partitionBy("account_id", "slot")
     earlier = in_slot.orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
     later = in_slot.orderBy(-F.col("us")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = lambda c: F.when(F.col("one") == 1, F.sum(c).over(earlier)).otherwise(F.sum(c).over(later))
-    ends = events.select("txn_id", "account_id", "slot", "one", ends("one").alias("n"), ends("amount").alias("total"))
-    whole = Window.partitionBy("account_id").orderBy("slot").rangeBetween(1 - slots, -1)
-    between = events.groupBy("account_id", "slot").agg(F.sum("one").alias("n"), F.sum("amount").alias("total")).select(
-        "account_id", "slot", F.sum("n").over(whole).alias("n"), F.sum("total").over(whole).alias("total")
-    )
-    middle = ends.where("one = 1").select("txn_id", "account_id", "slot").join(materialize(between), ["account_id", "slot"])
-    parts = ends.select("txn_id", "account_id", "n", "total").unionByName(middle.select("txn_id", "account_id", "n", "total"))
-    return parts.groupBy("txn_id", "account_id").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("prior_txns"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("prior_total")
-    )
+    arrived, ending = F.col("arrives"), ~F.col("arrives")
+    priors = events.select(
+        "txn_id", "account_id", "slot", "arrives",
+        (F.count_if(arrived).over(earlier) + F.count_if(ending).over(later)).alias("n"),
+        (_total(F.when(arrived, F.col("amount")), earlier) + _total(F.when(ending, F.col("amount")), later)).alias("total"),
+    ).where("arrives")
+    if busy:
+        whole = Window.partitionBy("account_id").orderBy("slot").rangeBetween(1 - slots, -1)
+        parts = events.where(arrived & F.col("account_id").isin(busy)).groupBy("account_id", "slot").agg(
+            F.count("*").alias("n"), F.sum("amount").alias("total")
+        )
+        between = parts.select("account_id", "slot", F.sum("n").over(whole).alias("more"), F.sum("total").over(whole).alias("more_total"))
+        priors = priors.join(between, ["account_id", "slot"], "left").withColumns({
+            "n": F.col("n") + F.coalesce("more", F.lit(0)), "total": F.col("total") + F.coalesce("more_total", F.lit(0.0))
+        })
+    return priors.select("txn_id", "account_id", F.col("n").alias("prior_txns"), F.col("total").alias("prior_total"))
+
+
+def _total(amount: Column, window: WindowSpec) -> Column:
+    """Sum over a window, 0 if nothing is in it."""
+    return F.coalesce(F.sum(amount).over(window), F.lit(0.0))
 
 
 def total_restatements(txns: DataFrame) -> DataFrame:

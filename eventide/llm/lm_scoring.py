@@ -77,6 +77,13 @@ def token_grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], list[np.
     return grams, exists, first
 
 
+def different_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every different n-gram once, in order; which of them end at each token, shortest first; where rows start."""
+    grams, exists, first = token_grams(texts, order)
+    different, at = np.unique(np.concatenate([g[e] for g, e in zip(grams, exists)]), return_inverse=True)
+    return different, at.astype(np.int32), first
+
+
 def _page(grams: np.ndarray, pages: int) -> np.ndarray:
     return ((words.mix(grams) >> np.uint64(32)) * np.uint64(pages)) >> np.uint64(32)
 
@@ -217,30 +224,38 @@ def score_texts(df: DataFrame, train: DataFrame, key: str = "doc_id", text: str
         segments.append(spark.sparkContext.broadcast(Segment(start, {r.page: bytes(r.cells) for r in rows}, count)))
     room = total + ADDED * (distinct + 1)
 
-    def filter_counts(grams: np.ndarray) -> np.ndarray:
-        page, n = _page(grams, pages), np.zeros(len(grams), np.int64)
+    def filter_counts(slices: list[np.ndarray]) -> list[np.ndarray]:
+        """What the filter knows of the n-grams of some slices, which share the loading of its segments."""
+        homes = [(_page(grams, pages) // np.uint64(SEGMENT_PAGES)).astype(np.int32) for grams in slices]
+        counts = [np.zeros(len(grams), np.int64) for grams in slices]
         for k, segment in enumerate(segments):
-            here = np.flatnonzero(page // np.uint64(SEGMENT_PAGES) == k)
-            n[here] = segment.value.read(grams[here], page[here])
+            for grams, home, n in zip(slices, homes, counts):
+                here = np.flatnonzero(home == k)
+                n[here] = segment.value.read(grams[here], _page(grams[here], pages))
             if len(segments) > 1:
                 del segment._value  # so that a worker never holds more than one segment
-        return n
+        return counts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, common_n = frequent.value
         for batch in batches:
-            for part in words.slices(batch, "text", words.SLICE_BYTES * min(len(segments), 8)):
-                yield score_part(part, common, common_n)
-
-    def score_part(part: pa.RecordBatch, common: np.ndarray, common_n: np.ndarray) -> pa.RecordBatch:
-        grams, exists, first = token_grams(part.column("text"), order)
+            for run in words.slices(batch, "text", words.SLICE_BYTES * min(len(segments), 8)):
+                parts = list(words.slices(run, "text"))
+                # Between the look-up and the scoring, a slice is held as its different n-grams.
+                held = [different_grams(part.column("text"), order) for part in parts]
+                counts = filter_counts([different for different, _, _ in held])
+                for part, grams, found in zip(parts, held, counts):
+                    yield score_part(part, *grams, found, common, common_n)
+
+    def score_part(part: pa.RecordBatch, different: np.ndarray, at: np.ndarray, first: np.ndarray, found: np.ndarray,
+                   common: np.ndarray, common_n: np.ndarray) -> pa.RecordBatch:
         row = np.repeat(np.arange(part.num_rows), np.diff(first))
-        # Each different n-gram is looked up once, whatever its length.
-        different, at = np.unique(np.concatenate([g[e] for g, e in zip(grams, exists)]), return_inverse=True)
-        found = filter_counts(different)
+        token = at[: len(row)]
+        position = np.arange(len(row)) - first[row]
         place = np.minimum(np.searchsorted(common, different.view(np.int64)), max(len(common) - 1, 0))
         exact = common[place] == different.view(np.int64) if len(common) else np.zeros(len(different), bool)
         found[exact] = common_n[place[exact]]
+        exists = [position >= k for k in range(order)]
         n, begin = [], 0
         for e in exists:
             n.append(np.zeros(len(e), np.int64))
@@ -252,16 +267,16 @@ def score_texts(df: DataFrame, train: DataFrame, key: str = "doc_id", text: str
             # A count and its context are rounded apart; the context is never the smaller one.
             longer = (n[k] + smoothing * p) / (np.maximum(context, n[k]) + smoothing)
             p = np.where(exists[k], longer, p)
-        sure = exact[at[: len(row)]]
+        sure = exact[token]
         sums = lambda values: np.bincount(row, values, part.num_rows)
         # Words without a broadcast count travel on, once per row with their number.
         rare = np.flatnonzero(~sure)
-        rare = rare[np.lexsort((grams[0][rare], row[rare]))]
+        rare = rare[np.lexsort((token[rare], row[rare]))]
         fresh = np.ones(len(rare), bool)
-        fresh[1:] = (row[rare][1:] != row[rare][:-1]) | (grams[0][rare][1:] != grams[0][rare][:-1])
+        fresh[1:] = (row[rare][1:] != row[rare][:-1]) | (token[rare][1:] != token[rare][:-1])
         starts = np.flatnonzero(fresh)
         pairs = pa.StructArray.from_arrays(
-            [pa.array(grams[0][rare][starts].view(np.int64)), pa.array(np.diff(np.append(starts, len(rare))))], names=["word", "n"]
+            [pa.array(different[token[rare][starts]].view(np.int64)), pa.array(np.diff(np.append(starts, len(rare))))], names=["word", "n"]
         )
         edges = pa.array(np.searchsorted(row[rare][starts], np.arange(part.num_rows + 1)), pa.int32())
         return pa.RecordBatch.from_arrays(

@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,19 @@ def test_adding_up_grams_takes_little_memory_beside_them():
     tracemalloc.stop()
     assert found == {"grams": len(np.unique(np.concatenate(waiting))), "n": 1_000_000}
     assert peak < sum(w.nbytes for w in waiting) / 2
+
+
+def test_waiting_for_the_filter_takes_little_memory():
+    rng = np.random.default_rng(6)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 50_000, 350))) for _ in range(8_000)])  # made-up words
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+
+    def peak(slice_bytes):
+        tracemalloc.start()
+        held = [lm_scoring.different_grams(part.column("text"), 2) for part in words.slices(batch, "text", slice_bytes)]
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most, len(held)
+
+    (small, many), (large, one) = peak(1 << 21), peak(1 << 30)
+    assert many > 4 and one == 1 and small < large / 1.5
